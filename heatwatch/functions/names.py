@@ -24,8 +24,13 @@ def _nonempty(c: Column) -> Column:
 
 
 def site_from_file_name(file_name: Column) -> Column:
-    """The text between the last '@' and '.EntireRecord.csv', NULL when absent."""
-    return _nonempty(F.regexp_extract(file_name, r"@([^@]*)\.EntireRecord\.csv$", 1))
+    """The text between the last '@' and '.EntireRecord.csv', NULL when absent.
+
+    Plain string functions rather than a regex: this runs on every export line.
+    """
+    after = F.substring_index(file_name, "@", -1)
+    site = F.left(after, F.length(after) - len(EXPORT_SUFFIX))
+    return _nonempty(F.when(file_name.contains("@") & file_name.endswith(EXPORT_SUFFIX), site))
 
 
 def record_name_from_file_name(file_name: Column) -> Column:

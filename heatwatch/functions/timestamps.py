@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 # hour:minute with a 2-digit minute and an optional 12-hour AM/PM marker.
 MDY_HM_PATTERN = r"^(\d{1,2})([/.-])(\d{1,2})\2(\d{4}|\d{2})\s+(\d{1,2}):(\d{2})(\s+[AP]M)?$"
 
-# Splits an accepted text into month, day, year, hour, minute and marker.
-_FIELD_SPLIT = r"[/.:\s-]+"
-
-# Two-digit years below this pivot are 20xx, the rest 19xx.
-TWO_DIGIT_YEAR_PIVOT = 69
+# Two-digit years 69-99 are 19xx and 00-68 are 20xx.
+_TWO_DIGIT_19XX = r"^(\d{1,2}/\d{1,2})/(69|[7-9]\d)$"
+_TWO_DIGIT_20XX = r"^(\d{1,2}/\d{1,2})/(\d\d)$"
 
 
 def parse_mdy_hm(text: Column) -> Column:
@@ -28,32 +26,27 @@ def parse_mdy_hm(text: Column) -> Column:
     Accepts ``5/1/2021 13:05``, ``05/01/2021 13:05``, ``5-1-2021 13:05``,
     ``5.1.2021 13:05``, ``5/1/21 13:05`` and ``5/1/2021 1:05 PM``. Seconds,
     ISO dates, impossible dates and times, and empty text give NULL.
+
+    The text is rewritten into a date part (``M/d/yyyy``, two-digit years
+    expanded) and a clock part, each parsed by Spark's own parsers: the date
+    as a DATE, the clock against 1970-01-01 at offset +0000, so neither
+    depends on the session zone. Both parts are single chains without shared
+    subexpressions, so the expression stays cheap even where Spark cannot
+    share work between references, as in pushed-down filters. Text that does
+    not match the pattern is left unchanged by the rewrites and then fails
+    one of the two parsers.
     """
     t = F.trim(text)
-    ok = t.rlike(MDY_HM_PATTERN)
-    parts = F.split(t, _FIELD_SPLIT)
-    month = F.get(parts, 0).try_cast("int")
-    day = F.get(parts, 1).try_cast("int")
-    year_text = F.get(parts, 2)
-    year_num = year_text.try_cast("int")
-    year = (
-        F.when(F.length(year_text) == 4, year_num)
-        .when(year_num < TWO_DIGIT_YEAR_PIVOT, year_num + 2000)
-        .otherwise(year_num + 1900)
-    )
-    hour_num = F.get(parts, 3).try_cast("int")
-    minute = F.get(parts, 4).try_cast("int")
-    marker = F.get(parts, 5)
-    hour = (
-        F.when(marker.isNull(), hour_num)
-        .when((hour_num < 1) | (hour_num > 12), F.lit(None).cast("int"))
-        .when(marker == "AM", hour_num % 12)
-        .otherwise(hour_num % 12 + 12)
-    )
-    stamp = F.try_make_timestamp_ntz(
-        years=year, months=month, days=day, hours=hour, mins=minute, secs=F.lit(0)
+    date = F.regexp_replace(t, MDY_HM_PATTERN, "$1/$3/$4")
+    date = F.regexp_replace(date, _TWO_DIGIT_19XX, "$1/19$2")
+    date = F.regexp_replace(date, _TWO_DIGIT_20XX, "$1/20$2")
+    clock = F.regexp_replace(t, MDY_HM_PATTERN, "1970-01-01 $5:$6$7 +0000")
+    instant = F.coalesce(
+        F.try_to_timestamp(clock, F.lit("yyyy-MM-dd H:mm Z")),
+        F.try_to_timestamp(clock, F.lit("yyyy-MM-dd h:mm a Z")),
     )
-    return F.when(ok, stamp)
+    day = F.try_to_date(date, "M/d/yyyy").cast("timestamp_ntz")
+    return day + F.make_dt_interval(secs=F.unix_seconds(instant))
 
 
 def floor_hour(ts: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,21 +69,27 @@ def write_report(
 
     Each table is overwritten whole (never by partition), so sites that had
     rows in an earlier run but none now leave nothing stale behind. Rows are
-    sorted within partitions for readers, without a global sort.
+    sorted within partitions for readers, without a global sort. The hourly
+    table feeds every other table, so it is persisted (memory, then disk)
+    for the duration of the writes and the readings are scanned once.
     """
     tables = dict(metrics.tables())
     tables["metric_glossary"] = glossary
     paths = {}
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        order = _TABLE_ORDER[name]
-        out = df.sortWithinPartitions(*order) if order else df
-        writer = out.write.mode("overwrite")
-        if fmt == "csv":
-            writer.option("header", True).csv(path)
-        else:
-            writer.format(fmt).save(path)
-        paths[name] = path
+    hourly = metrics.hourly_data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, df in tables.items():
+            path = f"{out_dir.rstrip('/')}/{name}"
+            order = _TABLE_ORDER[name]
+            out = df.sortWithinPartitions(*order) if order else df
+            writer = out.write.mode("overwrite")
+            if fmt == "csv":
+                writer.option("header", True).csv(path)
+            else:
+                writer.format(fmt).save(path)
+            paths[name] = path
+    finally:
+        hourly.unpersist()
     return paths
 
 
