@@ -74,7 +74,7 @@ def stored_local_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_readings(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Canonical readings of all stored export lines."""
-    return clean_export_readings(read_table(spark, tables_dir, "export_lines"), keep)
+    return clean_export_readings(read_table(spark, tables_dir, "export_lines", spread=True), keep)
 
 
 def _stored_events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -302,14 +302,14 @@ def approx_hourly_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every export line's timestamp text with its parsed time."""
-    return parse_export_lines(read_table(spark, tables_dir, "export_lines")).select(
+    return parse_export_lines(read_table(spark, tables_dir, "export_lines", spread=True)).select(
         "file_name", "line_no", "timestamp", "date_time"
     )
 
 
 def coerce_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every export line's value text with its number."""
-    return parse_export_lines(read_table(spark, tables_dir, "export_lines")).select(
+    return parse_export_lines(read_table(spark, tables_dir, "export_lines", spread=True)).select(
         "file_name", "line_no", "value", "value_num"
     )
 
@@ -326,7 +326,7 @@ def season_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_site_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site, record name and label of each export file, with its line count."""
-    return qa.file_site_tags(read_table(spark, tables_dir, "export_lines"))
+    return qa.file_site_tags(read_table(spark, tables_dir, "export_lines", spread=True))
 
 
 def conflicting_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,13 +336,13 @@ def conflicting_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts by validity class per export file."""
-    return qa.export_quality_profile(parse_export_lines(read_table(spark, tables_dir, "export_lines")))
+    return qa.export_quality_profile(parse_export_lines(read_table(spark, tables_dir, "export_lines", spread=True)))
 
 
 def export_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load valid export readings and return the quarantined lines with reasons."""
     out = run_dir(spark, "export-ingest")
-    paths = incremental.ingest_exports(read_table(spark, tables_dir, "export_lines"), out)
+    paths = incremental.ingest_exports(read_table(spark, tables_dir, "export_lines", spread=True), out)
     return spark.read.parquet(paths["quarantine"])
 
 
@@ -399,7 +399,7 @@ def reference_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "sites"),
         read_table(spark, tables_dir, "records"),
         read_table(spark, tables_dir, "series_points"),
-        read_table(spark, tables_dir, "export_lines"),
+        read_table(spark, tables_dir, "export_lines", spread=True),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.functions import coerce_number, parse_mdy_hm, site_from_file_name
+from heatwatch.sources.export import evaluate_once
 
 # Columns of a logger export, in header order, all read as text.
 EXPORT_CSV_SCHEMA = "timestamp STRING, value STRING, grade STRING, approval STRING, comment STRING"
@@ -63,4 +64,4 @@ def export_raw_data(exports: DataFrame) -> DataFrame:
         parse_mdy_hm(F.col("timestamp")).alias("date_time"),
         site_from_file_name(F.col("file_name")).alias("site"),
     )
-    return parsed.where(F.col("date_time").isNotNull() & F.col("value").isNotNull())
+    return evaluate_once(parsed).where(F.col("date_time").isNotNull() & F.col("value").isNotNull())

@@ -13,14 +13,26 @@ def parse_export_lines(lines: DataFrame, file_col: str = "file_name") -> DataFra
 
     The raw ``timestamp`` and ``value`` text stay untouched, so the same frame
     serves cleaning, validation and quality reports.
+
+    Parsing is the costly per-line step. Left alone, the optimizer pushes
+    every later filter on ``date_time`` or ``value_num`` (validity, season)
+    below this projection and inlines the parse into each of them, so a line
+    is parsed once per reference. Passing the parsed row through a one-row
+    ``inline`` keeps the filters above it: each line is parsed exactly once.
     """
-    return lines.withColumns(
+    parsed = lines.withColumns(
         {
             "site": site_from_file_name(F.col(file_col)),
             "date_time": parse_mdy_hm(F.col("timestamp")),
             "value_num": coerce_number(F.col("value")),
         }
     )
+    return evaluate_once(parsed)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, with later filters kept above the projection that computes them."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def clean_export_readings(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("sites", "records", "export_lines", "series_points")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored Parquet table; column pruning and filters reach the scan."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one stored Parquet table; column pruning and filters reach the scan.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster's
+    parallelism (a small table stored as one row group) is spread round-robin
+    so per-row work before the first shuffle uses every core. Large inputs
+    already have more partitions than cores and are left as they are.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
