@@ -35,7 +35,8 @@ def current_points(points: DataFrame, keep_invalid: bool = False) -> DataFrame:
         .groupBy(*_KEY, "ingested_at", "_valid")
         .agg(
             F.max(F.when(F.col("_valid") == 1, F.col("value"))).alias("_best"),
-            F.first(F.col("value"), ignorenulls=True).alias("_raw"),
+            # Invalid rows sharing an arrival: NaN when any is NaN, else NULL.
+            F.max(F.col("value")).alias("_raw"),
         )
         .withColumn("_value", F.when(F.col("_valid") == 1, F.col("_best")).otherwise(F.col("_raw")))
         # Arrival time in microseconds, doubled, plus the validity flag: one
