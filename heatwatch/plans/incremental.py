@@ -149,8 +149,8 @@ def touched_site_years(
 
 
 def build_annual(spark: SparkSession, points: DataFrame, records: DataFrame, table: str) -> None:
-    """Write the annual table of ``points`` from scratch, partitioned by year."""
-    annual_core(current_readings(points, records)).write.mode("overwrite").partitionBy("Year").parquet(table)
+    """Write the annual table of ``points`` from scratch."""
+    annual_core(current_readings(points, records)).write.mode("overwrite").parquet(table)
 
 
 def apply_arrivals(
@@ -164,8 +164,9 @@ def apply_arrivals(
 
     ``all_points`` holds every point now known (earlier loads and the
     arrivals). Only points of touched site-years are re-read and recomputed;
-    rows of untouched site-years in the touched years are carried over, and a
-    site-year that lost all its readings disappears.
+    stored rows of untouched site-years are kept, and a site-year that lost
+    all its readings disappears. The annual table holds one row per
+    site-year, so the merged table is written whole once its lineage is cut.
     """
     touched = touched_site_years(arrivals, records)
     affected = (
@@ -175,12 +176,10 @@ def apply_arrivals(
         .drop("site", "Year")
     )
     fresh = annual_core(current_readings(affected, records))
-    years = touched.select("Year").distinct()
-    stored = spark.read.parquet(table)
-    kept = stored.join(years, "Year", "left_semi").join(touched, ["site", "Year"], "left_anti")
+    kept = spark.read.parquet(table).join(touched, ["site", "Year"], "left_anti")
     shared_dir(spark)
     merged = kept.unionByName(fresh).checkpoint()
-    overwrite_partitions(merged, table, ["Year"])
+    merged.write.mode("overwrite").parquet(table)
 
 
 def read_annual(spark: SparkSession, table: str) -> DataFrame:

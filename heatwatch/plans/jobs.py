@@ -413,3 +413,11 @@ def metrics_report_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = site_metrics(stored_readings(spark, tables_dir))
     paths = write_report(metrics, metric_glossary(spark, DEFAULT_THRESHOLD), run_dir(spark, "report"))
     return report_row_counts(spark, paths)
+
+
+def cooling_event_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cooling-event count, mean duration in days and SE per site and observed year."""
+    hourly = stored_hourly(spark, tables_dir)
+    cooling = ev.cooling_events(hourly, DEFAULT_THRESHOLD)
+    years = sm.observed_years(dl.daily_metrics(hourly))
+    return sm.event_stats(cooling, years, ("site", "Year"), single_se_zero=True)

@@ -218,6 +218,17 @@ ORACLE_SQL: dict[str, str] = {
                count(*) / 24.0 AS duration_days, sum(CDH_hour) AS Total_CDH,
                min(hourly_temp) AS min_temp, avg(hourly_temp) AS mean_temp
         FROM n WHERE cool GROUP BY site, Year, event_id""",
+    "cooling_event_stats": _with(READINGS_CTE, HOURLY_CTE)
+    + """, f AS (SELECT *, hourly_temp < 25.0 AS cool FROM hm),
+        o AS (SELECT *, cool AND NOT coalesce(lag(cool) OVER (PARTITION BY site, Year ORDER BY Hour), false) AS onset FROM f),
+        n AS (SELECT *, sum(CASE WHEN onset THEN 1 ELSE 0 END) OVER (PARTITION BY site, Year ORDER BY Hour
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS event_id FROM o),
+        ce AS (SELECT site, Year, event_id, count(*) / 24.0 AS d FROM n WHERE cool GROUP BY ALL)
+        SELECT y.site, y.Year, CAST(coalesce(c.k, 0) AS BIGINT) AS n_events, coalesce(c.m, 0.0) AS mean_days,
+               coalesce(c.se, 0.0) AS se_days
+        FROM (SELECT DISTINCT site, Year FROM hm) y LEFT JOIN (
+          SELECT site, Year, count(*) k, avg(d) m, stddev_samp(d) / sqrt(count(*)) se FROM ce GROUP BY ALL) c
+        USING (site, Year)""",
     "gap_limited_events": _with(READINGS_CTE, HOURLY_CTE)
     + """, o AS (SELECT *, above_thresh AND (
              NOT coalesce(lag(above_thresh) OVER w, false)

@@ -30,6 +30,7 @@ JOBS = {
     "stored_series_annual_summary": jobs.stored_series_annual_summary,
     "cooling_events": jobs.cooling_events,
     "gap_limited_events": jobs.gap_limited_events,
+    "cooling_event_stats": jobs.cooling_event_stats,
     "top_events_by_hdh": jobs.top_events_by_hdh,
     "events_across_gaps": jobs.events_across_gaps,
     "event_duration_histogram": jobs.event_duration_histogram,
