@@ -12,7 +12,7 @@ from heatwatch.functions.names import (
     site_from_file_name,
     site_from_record_name,
 )
-from heatwatch.functions.numbers import coerce_number, is_missing
+from heatwatch.functions.numbers import coerce_number, exact_mean, is_missing
 from heatwatch.functions.timestamps import (
     floor_hour,
     hours_between,
@@ -24,6 +24,7 @@ from heatwatch.functions.timestamps import (
 
 __all__ = [
     "coerce_number",
+    "exact_mean",
     "floor_hour",
     "hours_between",
     "minutes_between",

@@ -24,3 +24,15 @@ def coerce_number(text: Column) -> Column:
 def is_missing(value: Column) -> Column:
     """True for NULL or NaN readings."""
     return value.isNull() | F.isnan(value)
+
+
+# Decimal places kept in mean temperatures. Readings carry a few decimals, so a
+# mean rounded to nine places is exact, and the order in which a distributed sum
+# adds its terms (which moves the last bit of a DOUBLE) cannot tip an hour that
+# averages exactly the threshold to either side of it.
+MEAN_DIGITS = 9
+
+
+def exact_mean(value: Column) -> Column:
+    """Mean of ``value`` rounded to ``MEAN_DIGITS`` places, independent of summation order."""
+    return F.round(F.avg(value), MEAN_DIGITS)

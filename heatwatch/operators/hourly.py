@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatwatch.functions import floor_hour, utc_date
+from heatwatch.functions import exact_mean, floor_hour, utc_date
 from heatwatch.settings import DEFAULT_THRESHOLD, SEASON_MONTHS
 
 
@@ -40,7 +40,7 @@ def hourly_means(
     return (
         season_filter(readings, months)
         .groupBy(*keys, floor_hour(F.col("date_time")).alias("Hour"))
-        .agg(F.avg("value").alias("hourly_temp"), F.count(F.lit(1)).alias("n_readings"))
+        .agg(exact_mean(F.col("value")).alias("hourly_temp"), F.count(F.lit(1)).alias("n_readings"))
     )
 
 

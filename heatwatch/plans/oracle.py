@@ -27,7 +27,7 @@ readings AS (
 # Hourly metrics at threshold {T}.
 HOURLY_CTE = """
 hourly AS (
-  SELECT site, date_trunc('hour', date_time) AS Hour, avg(value) AS hourly_temp
+  SELECT site, date_trunc('hour', date_time) AS Hour, round(avg(value), 9) AS hourly_temp
   FROM readings WHERE month(date_time) BETWEEN 5 AND 9 GROUP BY ALL),
 hm AS (
   SELECT site, Hour, hourly_temp, CAST(year(Hour) AS BIGINT) AS Year,
@@ -284,7 +284,7 @@ ORACLE_SQL: dict[str, str] = {
                count(*) FILTER (WHERE hot) AS hot_hours, count(*) FILTER (WHERE onset) AS n_events,
                100.0 * count(*) FILTER (WHERE hot) / count(*) AS pct_time_above FROM o GROUP BY site, th""",
     "site_threshold_summary": _with(READINGS_CTE)
-    + """, h AS (SELECT r.site, date_trunc('hour', date_time) AS Hour, avg(value) AS t,
+    + """, h AS (SELECT r.site, date_trunc('hour', date_time) AS Hour, round(avg(value), 9) AS t,
               any_value(coalesce(s.threshold_c, 25.0)) AS th
              FROM readings r JOIN sites s USING (site) WHERE month(date_time) BETWEEN 5 AND 9 GROUP BY ALL),
         o AS (SELECT *, CAST(year(Hour) AS BIGINT) AS Year, t > th AS hot, (t > th) AND NOT coalesce(
@@ -350,7 +350,7 @@ ORACLE_SQL: dict[str, str] = {
     "season_filter": _with(PARSED_CTE)
     + " SELECT file_name, line_no, site, date_time, value FROM ereadings WHERE month(date_time) BETWEEN 5 AND 9",
     "hourly_resample": _with(PARSED_CTE)
-    + """ SELECT site, date_trunc('hour', date_time) AS Hour, avg(value) AS hourly_temp, count(*) AS n_readings
+    + """ SELECT site, date_trunc('hour', date_time) AS Hour, round(avg(value), 9) AS hourly_temp, count(*) AS n_readings
         FROM ereadings WHERE month(date_time) BETWEEN 5 AND 9 GROUP BY ALL""",
     "conflicting_repeats": _with(PARSED_CTE)
     + """ SELECT file_name, date_time, count(*) AS n_lines, count(DISTINCT value) AS n_values,
