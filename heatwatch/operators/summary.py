@@ -9,7 +9,7 @@ here are between small aggregated tables keyed the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwatch.operators.daily import warm_runs
@@ -55,28 +55,41 @@ def observed_years(daily: DataFrame) -> DataFrame:
     return daily.groupBy("site", "Year").agg(F.count(F.lit(1)).alias("n_days"))
 
 
-def event_stats(
-    events: DataFrame, groups: DataFrame, keys: tuple[str, ...], single_se_zero: bool
-) -> DataFrame:
-    """Event count, mean duration in days and its standard error per key.
-
-    ``groups`` lists every key that must appear (for example all observed
-    years), so keys without events get count, mean and SE 0. A single event's
-    SE is NULL unless ``single_se_zero``.
-    """
-    stats = events.groupBy(*keys).agg(
+def _event_aggregates(events: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return events.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.avg("duration_days").alias("mean_days"),
         (F.stddev_samp("duration_days") / F.sqrt(F.count(F.lit(1)))).alias("se_days"),
     )
+
+
+def _zero_filled(single_se_zero: bool) -> list[Column]:
+    """Event columns after a left join: keys without events get count, mean and SE 0.
+
+    A single event's SE is NULL unless ``single_se_zero``.
+    """
     se = F.coalesce("se_days", F.lit(0.0)) if single_se_zero else F.when(
         F.col("n_events").isNull(), F.lit(0.0)
     ).otherwise(F.col("se_days"))
-    return groups.select(*keys).join(stats, list(keys), "left").select(
-        *keys,
+    return [
         F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
         F.coalesce("mean_days", F.lit(0.0)).alias("mean_days"),
         se.alias("se_days"),
+    ]
+
+
+def event_stats(
+    events: DataFrame, groups: DataFrame, keys: tuple[str, ...], single_se_zero: bool
+) -> DataFrame:
+    """Event count, mean duration in days and its standard error per key.
+
+    ``groups`` lists every key that must appear (for example all observed
+    years), so keys without events get count, mean and SE 0. A single event's
+    SE is NULL unless ``single_se_zero``.
+    """
+    stats = _event_aggregates(events, keys)
+    return groups.select(*keys).join(stats, list(keys), "left").select(
+        *keys, *_zero_filled(single_se_zero)
     )
 
 
@@ -108,10 +121,14 @@ def heat_summary(
     annual = "Year" in keys
     days = day_stats(daily, keys)
     runs = warm_runs(daily, keys)
-    stats = event_stats(events, days, keys, single_se_zero=annual)
+    # Every key with days is a summary row, so event statistics join straight
+    # onto the day roll-up and are zero-filled there, without a separate branch
+    # that lists the keys.
+    stats = _event_aggregates(events, keys)
     pct = pct_above(hourly_m, keys).select(*keys, F.col("pct_time_above").alias("Site_pct_time_above"))
     k = list(keys)
     joined = days.join(runs, k, "left").join(stats, k, "left").join(pct, k, "left")
+    n_events, mean_days, se_days = _zero_filled(annual)
     return joined.select(
         *(["Year", "site"] if annual else ["site"]),
         "date_start",
@@ -125,9 +142,9 @@ def heat_summary(
         "max_temp",
         "min_temp",
         F.coalesce("longest_run", F.lit(0)).cast("long").alias("Duration_warmest_period_days"),
-        F.col("n_events").alias("Number_warming_events"),
-        F.col("mean_days").alias("Mean_warming_event_duration_days"),
-        F.col("se_days").alias("SE_warming_event_duration_days"),
+        n_events.alias("Number_warming_events"),
+        mean_days.alias("Mean_warming_event_duration_days"),
+        se_days.alias("SE_warming_event_duration_days"),
         "n_days",
         "Site_pct_time_above",
     )

@@ -224,12 +224,14 @@ def monthly_degree_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-record heat summary per site."""
-    return site_metrics(stored_readings(spark, tables_dir)).site_summary
+    return site_metrics(stored_readings(spark, tables_dir), store=run_dir(spark, "site-summary")).site_summary
 
 
 def annual_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual heat summary per site, ordered by site and year."""
-    return site_metrics(stored_readings(spark, tables_dir)).site_summary_annual
+    return site_metrics(
+        stored_readings(spark, tables_dir), store=run_dir(spark, "annual-summary")
+    ).site_summary_annual
 
 
 def stored_series_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,14 +241,18 @@ def stored_series_site_summary(spark: SparkSession, tables_dir: str) -> DataFram
     wanted = records.select("record_name")
     chosen = points.join(wanted, "record_name", "left_semi")
     metrics = site_metrics(
-        current_readings(chosen, records), raw_data=keep_missing_points(chosen, records)
+        current_readings(chosen, records),
+        raw_data=keep_missing_points(chosen, records),
+        store=run_dir(spark, "stored-site-summary"),
     )
     return metrics.site_summary
 
 
 def stored_series_annual_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored-series job at annual grain with a threshold of 24 degrees."""
-    return site_metrics(stored_readings(spark, tables_dir), threshold=24.0).site_summary_annual
+    return site_metrics(
+        stored_readings(spark, tables_dir), threshold=24.0, store=run_dir(spark, "stored-annual-summary")
+    ).site_summary_annual
 
 
 def site_threshold_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +292,7 @@ def annual_hdh_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hdh_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether HDH totals agree across the hourly, daily, event, annual and site tables."""
-    m = site_metrics(stored_readings(spark, tables_dir))
+    m = site_metrics(stored_readings(spark, tables_dir), store=run_dir(spark, "hdh-consistency"))
     return an.hdh_consistency(
         m.hourly_data, m.daily_data, m.warming_events, m.site_summary_annual, m.site_summary
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -46,3 +46,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/heatwatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` now and return a DataFrame over the written files.
+
+    Used where several branches of one plan start from the same table: they
+    then share one computation of it, and its lineage ends at the files.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
