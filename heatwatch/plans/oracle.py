@@ -161,7 +161,42 @@ ereadings AS (
 )
 
 
+# Hourly metrics with each site's logger clock read in the site's zone; Date is
+# the UTC date of the local hour's start.
+LOCAL_HOURLY_CTE = """
+hourly AS (
+  SELECT k.site, s.tz, date_trunc('hour', k.date_time) AS Hour, round(avg(k.value), 9) AS hourly_temp
+  FROM readings k JOIN sites s USING (site) WHERE month(k.date_time) BETWEEN 5 AND 9 GROUP BY ALL),
+hm AS (
+  SELECT site, Hour, hourly_temp, CAST(year(Hour) AS BIGINT) AS Year,
+         greatest(hourly_temp - {T}, 0.0) AS HDH_hour,
+         least(hourly_temp - {T}, 0.0) AS CDH_hour,
+         hourly_temp > {T} AS above_thresh,
+         CAST(timezone('UTC', timezone(tz, Hour)) AS DATE) AS Date
+  FROM hourly)
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "hourly_metrics_tz": _with(READINGS_CTE, LOCAL_HOURLY_CTE) + " SELECT * FROM hm",
+    "daily_metrics_tz": _with(READINGS_CTE, LOCAL_HOURLY_CTE, DAILY_CTE)
+    + " SELECT * FROM daily WHERE month(Date) BETWEEN 5 AND 9",
+    "hdh_consistency_check": _with(READINGS_CTE, HOURLY_CTE, DAILY_CTE, EVENTS_CTE)
+    + """, t AS (
+          SELECT h.site, h.from_hours, d.from_days, coalesce(e.from_events, 0.0) AS from_events,
+                 y.from_years, w.from_site
+          FROM (SELECT site, sum(HDH_hour) AS from_hours FROM hm GROUP BY site) h
+          LEFT JOIN (SELECT site, sum(daily_HDH) AS from_days FROM daily GROUP BY site) d USING (site)
+          LEFT JOIN (SELECT site, sum(Total_HDH) AS from_events FROM ev GROUP BY site) e USING (site)
+          LEFT JOIN (SELECT site, sum(s) AS from_years FROM (
+                       SELECT site, Year, sum(daily_HDH) AS s FROM daily GROUP BY ALL) GROUP BY site) y USING (site)
+          LEFT JOIN (SELECT site, sum(daily_HDH) AS from_site FROM daily GROUP BY site) w USING (site))
+        SELECT *, coalesce(
+            greatest(from_hours, from_days, from_events, from_years, from_site)
+            - least(from_hours, from_days, from_events, from_years, from_site)
+            <= 1e-9 * greatest(abs(greatest(from_hours, from_days, from_events, from_years, from_site)),
+                              abs(least(from_hours, from_days, from_events, from_years, from_site)), 1.0),
+            false) AS consistent
+        FROM t""",
     "hourly_metrics": _with(READINGS_CTE, HOURLY_CTE) + " SELECT * FROM hm",
     "threshold_series": _with(READINGS_CTE, HOURLY_CTE)
     + " SELECT site, Hour, hourly_temp, CASE WHEN above_thresh THEN hourly_temp END AS hot_temp,"
