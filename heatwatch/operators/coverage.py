@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.functions import floor_hour, hours_between
+from heatwatch.operators.events import label_runs
 from heatwatch.operators.hourly import season_filter
 from heatwatch.settings import SEASON_HOURS, SEASON_MONTHS
 
@@ -38,3 +39,31 @@ def approx_observed_hours(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     return readings.groupBy("record_name").agg(
         F.approx_count_distinct(floor_hour(F.col("date_time")), rsd).alias("approx_hours")
     )
+
+
+def coverage_weighted_summary(hourly_m: DataFrame, low_pct: float = 50.0) -> DataFrame:
+    """Annual HDH and event count per site with the observed share of the season beside them.
+
+    ``observed_hours`` counts hours with a mean, ``coverage_pct`` relates them
+    to the season's hours, ``HDH_per_observed_hour`` normalises the total, and
+    ``low_coverage`` flags years observed for less than ``low_pct`` percent.
+    Events are numbered by one window per site-year; the aggregate groups by
+    the same keys, so it needs no second shuffle.
+    """
+    labelled = label_runs(hourly_m, F.col("above_thresh"))
+    per_year = labelled.groupBy("site", "Year").agg(
+        F.sum("HDH_hour").alias("Total_HDH"),
+        F.coalesce(F.max("event_id"), F.lit(0)).cast("long").alias("Number_warming_events"),
+        F.count(F.lit(1)).alias("observed_hours"),
+    )
+    coverage = F.col("observed_hours") * 100.0 / SEASON_HOURS
+    return per_year.select(
+        "site",
+        "Year",
+        "Total_HDH",
+        "Number_warming_events",
+        "observed_hours",
+        coverage.alias("coverage_pct"),
+        (F.col("Total_HDH") / F.col("observed_hours")).alias("HDH_per_observed_hour"),
+        (coverage < F.lit(float(low_pct))).alias("low_coverage"),
+    )

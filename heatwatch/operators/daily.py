@@ -56,6 +56,33 @@ def warm_runs(daily: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
+def gap_limited_warm_runs(daily: DataFrame, max_missing_days: int = 1) -> DataFrame:
+    """Longest run of warm days per site and year, where a longer gap ends a run.
+
+    Consecutive daily rows with positive HDH form a run as in ``warm_runs``,
+    except that more than ``max_missing_days`` missing dates between two
+    observed days start a new run. Site-years without warm days get 0. The
+    window and both aggregates share the (site, Year) partitioning.
+    """
+    w = Window.partitionBy("site", "Year").orderBy("Date")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    warm = F.col("_warm")
+    gap = F.date_diff(F.col("Date"), F.lag("Date").over(w)) - 1
+    start = warm & (
+        ~F.coalesce(F.lag(warm).over(w), F.lit(False))
+        | F.coalesce(gap > max_missing_days, F.lit(False))
+    )
+    return (
+        daily.select("site", "Year", "Date", (F.col("daily_HDH") > 0).alias("_warm"))
+        .withColumn("_start", start)
+        .withColumn("_run", F.sum(F.col("_start").cast("long")).over(running))
+        .groupBy("site", "Year", "_run")
+        .agg(F.count_if("_warm").alias("_len"))
+        .groupBy("site", "Year")
+        .agg(F.max("_len").cast("long").alias("longest_run"))
+    )
+
+
 def cumulative_hdh(daily: DataFrame) -> DataFrame:
     """Season-to-date HDH: running total of daily HDH within each site-year."""
     w = Window.partitionBy("site", "Year").orderBy("Date").rowsBetween(

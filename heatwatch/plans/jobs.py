@@ -46,6 +46,12 @@ SELECTED_SITE = "KTC00000"
 # Gap in hours beyond which a gap-limited warming event ends.
 MAX_EVENT_GAP_HOURS = 3
 
+# Missing days between two observed days beyond which a gap-limited warm-day run ends.
+MAX_MISSING_WARM_DAYS = 1
+
+# Share of the season's hours, in percent, below which a year counts as poorly covered.
+LOW_COVERAGE_PCT = 50.0
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -126,6 +132,41 @@ def gap_limited_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.warming_events(stored_hourly(spark, tables_dir), max_gap_hours=MAX_EVENT_GAP_HOURS)
 
 
+def site_threshold_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warming events judged against each site's own threshold, for sites that set one.
+
+    Only points of records at those sites are read past the semi-joins, so
+    the job's cost follows the sites it reports on.
+    """
+    sites = (
+        read_table(spark, tables_dir, "sites")
+        .where(F.col("threshold_c").isNotNull())
+        .select("site", F.col("threshold_c").alias("threshold"))
+    )
+    records = read_table(spark, tables_dir, "records").join(sites, "site", "left_semi")
+    points = read_table(spark, tables_dir, "series_points").join(
+        records.select("record_name"), "record_name", "left_semi"
+    )
+    readings = current_readings(points, records).join(sites, "site")
+    hourly = hourly_metrics(
+        hourly_means(readings, keys=("site", "threshold")), F.col("threshold"), keep=("threshold",)
+    )
+    events = ev.warming_events(hourly).join(sites, "site")
+    return ev.order_warming_events(events).select(
+        "Year",
+        "event_id",
+        "site",
+        "threshold",
+        "event_start",
+        "event_end",
+        "duration_hours",
+        "duration_days",
+        "Total_HDH",
+        "max_temp",
+        "mean_temp",
+    )
+
+
 def top_events_by_hdh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten warming events with the most HDH over all sites and years."""
     return ev.top_events(_stored_events(spark, tables_dir)[1], 10)
@@ -204,6 +245,11 @@ def warmest_period_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dl.warm_runs(dl.daily_metrics(stored_hourly(spark, tables_dir)), ("site", "Year"))
 
 
+def gap_limited_warm_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest warm-day run per site and year; more than one missing day ends a run."""
+    return dl.gap_limited_warm_runs(dl.daily_metrics(stored_hourly(spark, tables_dir)), MAX_MISSING_WARM_DAYS)
+
+
 def cumulative_season_hdh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season-to-date HDH per site and day."""
     return dl.cumulative_hdh(dl.daily_metrics(stored_hourly(spark, tables_dir)))
@@ -298,6 +344,11 @@ def hdh_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def coverage_weighted_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual HDH and events per site with observed-hour coverage and a low-coverage flag."""
+    return cov.coverage_weighted_summary(stored_hourly(spark, tables_dir), LOW_COVERAGE_PCT)
+
+
 def approx_hourly_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate hourly temperature percentiles per site and year."""
     return an.hourly_quantiles(stored_hourly(spark, tables_dir))

@@ -177,6 +177,38 @@ hm AS (
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "site_threshold_events": _with(READINGS_CTE)
+    + """, th AS (SELECT site, threshold_c AS threshold FROM sites WHERE threshold_c IS NOT NULL),
+        h AS (SELECT k.site, th.threshold, date_trunc('hour', k.date_time) AS Hour, round(avg(k.value), 9) AS t
+              FROM readings k JOIN th USING (site) WHERE month(k.date_time) BETWEEN 5 AND 9 GROUP BY ALL),
+        f AS (SELECT *, CAST(year(Hour) AS BIGINT) AS Year, t > threshold AS hot,
+                     greatest(t - threshold, 0.0) AS hdh FROM h),
+        o AS (SELECT *, hot AND NOT coalesce(lag(hot) OVER (PARTITION BY site, Year ORDER BY Hour), false) AS onset
+              FROM f),
+        n AS (SELECT *, sum(CASE WHEN onset THEN 1 ELSE 0 END) OVER (PARTITION BY site, Year ORDER BY Hour
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS event_id FROM o)
+        SELECT Year, CAST(event_id AS BIGINT) AS event_id, site, any_value(threshold) AS threshold,
+               min(Hour) AS event_start, max(Hour) AS event_end, CAST(count(*) AS BIGINT) AS duration_hours,
+               count(*) / 24.0 AS duration_days, sum(hdh) AS Total_HDH, max(t) AS max_temp, avg(t) AS mean_temp
+        FROM n WHERE hot GROUP BY site, Year, event_id""",
+    "gap_limited_warm_runs": _with(READINGS_CTE, HOURLY_CTE, DAILY_CTE)
+    + """, g AS (
+          SELECT site, Year, Date, daily_HDH > 0 AS warm, lag(daily_HDH > 0) OVER w AS pwarm,
+                 date_diff('day', lag(Date) OVER w, Date) - 1 AS gap
+          FROM daily WINDOW w AS (PARTITION BY site, Year ORDER BY Date)),
+        s AS (SELECT *, sum(CASE WHEN warm AND (NOT coalesce(pwarm, false) OR coalesce(gap > 1, false))
+                                 THEN 1 ELSE 0 END) OVER (PARTITION BY site, Year ORDER BY Date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM g)
+        SELECT site, Year, CAST(max(n) AS BIGINT) AS longest_run
+        FROM (SELECT site, Year, run, sum(CASE WHEN warm THEN 1 ELSE 0 END) AS n FROM s GROUP BY ALL)
+        GROUP BY ALL""",
+    "coverage_weighted_summary": _with(READINGS_CTE, HOURLY_CTE, EVENTS_CTE)
+    + """ SELECT h.site, h.Year, h.Total_HDH, CAST(coalesce(e.k, 0) AS BIGINT) AS Number_warming_events,
+               h.observed_hours, h.observed_hours * 100.0 / 3672 AS coverage_pct,
+               h.Total_HDH / h.observed_hours AS HDH_per_observed_hour,
+               h.observed_hours * 100.0 / 3672 < 50.0 AS low_coverage
+        FROM (SELECT site, Year, sum(HDH_hour) AS Total_HDH, count(*) AS observed_hours FROM hm GROUP BY ALL) h
+        LEFT JOIN (SELECT site, Year, count(*) AS k FROM ev GROUP BY ALL) e USING (site, Year)""",
     "hourly_metrics_tz": _with(READINGS_CTE, LOCAL_HOURLY_CTE) + " SELECT * FROM hm",
     "daily_metrics_tz": _with(READINGS_CTE, LOCAL_HOURLY_CTE, DAILY_CTE)
     + " SELECT * FROM daily WHERE month(Date) BETWEEN 5 AND 9",

@@ -62,6 +62,9 @@ JOBS = {
     "hourly_metrics_tz": jobs.hourly_metrics_tz,
     "daily_metrics_tz": jobs.daily_metrics_tz,
     "hdh_consistency_check": jobs.hdh_consistency_check,
+    "site_threshold_events": jobs.site_threshold_events,
+    "gap_limited_warm_runs": jobs.gap_limited_warm_runs,
+    "coverage_weighted_summary": jobs.coverage_weighted_summary,
 }
 
 
