@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 # hour:minute with a 2-digit minute and an optional 12-hour AM/PM marker.
 MDY_HM_PATTERN = r"^(\d{1,2})([/.-])(\d{1,2})\2(\d{4}|\d{2})\s+(\d{1,2}):(\d{2})(\s+[AP]M)?$"
 
-# Two-digit years 69-99 are 19xx and 00-68 are 20xx.
-_TWO_DIGIT_19XX = r"^(\d{1,2}/\d{1,2})/(69|[7-9]\d)$"
-_TWO_DIGIT_20XX = r"^(\d{1,2}/\d{1,2})/(\d\d)$"
+# Two-digit years from 69 are 19xx; below 69 they are 20xx.
+_CENTURY_PIVOT = 69
+
+# The matched fields, rewritten as month/day/year/hour/minute/marker.
+_FIELDS = "$1/$3/$4/$5/$6/$7"
 
 
 def parse_mdy_hm(text: Column) -> Column:
@@ -27,26 +29,40 @@ def parse_mdy_hm(text: Column) -> Column:
     ``5.1.2021 13:05``, ``5/1/21 13:05`` and ``5/1/2021 1:05 PM``. Seconds,
     ISO dates, impossible dates and times, and empty text give NULL.
 
-    The text is rewritten into a date part (``M/d/yyyy``, two-digit years
-    expanded) and a clock part, each parsed by Spark's own parsers: the date
-    as a DATE, the clock against 1970-01-01 at offset +0000, so neither
-    depends on the session zone. Both parts are single chains without shared
-    subexpressions, so the expression stays cheap even where Spark cannot
-    share work between references, as in pushed-down filters. Text that does
-    not match the pattern is left unchanged by the rewrites and then fails
-    one of the two parsers.
+    One regex rewrite lays the fields out between fixed separators; the rest
+    is integer arithmetic, and the timestamp is assembled from its fields, so
+    the session time zone never takes part. Text that does not match is left
+    unchanged by the rewrite, while matching text loses its ``:``, so "the
+    rewrite changed the text" is the match test and the regex runs once (the
+    rewrite is a shared subexpression of every field). A 12-hour clock needs
+    an hour of 1 to 12, a 24-hour clock 0 to 23; an impossible date or minute
+    makes the constructor return NULL.
     """
     t = F.trim(text)
-    date = F.regexp_replace(t, MDY_HM_PATTERN, "$1/$3/$4")
-    date = F.regexp_replace(date, _TWO_DIGIT_19XX, "$1/19$2")
-    date = F.regexp_replace(date, _TWO_DIGIT_20XX, "$1/20$2")
-    clock = F.regexp_replace(t, MDY_HM_PATTERN, "1970-01-01 $5:$6$7 +0000")
-    instant = F.coalesce(
-        F.try_to_timestamp(clock, F.lit("yyyy-MM-dd H:mm Z")),
-        F.try_to_timestamp(clock, F.lit("yyyy-MM-dd h:mm a Z")),
+    rewritten = F.regexp_replace(t, MDY_HM_PATTERN, _FIELDS)
+    matched = rewritten != t
+    fields = F.split(rewritten, "/")
+
+    def num(i: int) -> Column:
+        return F.get(fields, i).try_cast("int")
+
+    yy = num(2)
+    year = F.when(F.length(F.get(fields, 2)) == 2, yy + F.when(yy >= _CENTURY_PIVOT, 1900).otherwise(2000)).otherwise(yy)
+    h = num(3)
+    marker = F.trim(F.get(fields, 5))
+    hour = (
+        F.when(marker == "", F.when(h <= 23, h))
+        .when(marker == "AM", F.when(h.between(1, 12), h % 12))
+        .when(marker == "PM", F.when(h.between(1, 12), h % 12 + 12))
+    )
+    return F.try_make_timestamp_ntz(
+        years=F.when(matched & (year >= 1), year),
+        months=num(0),
+        days=num(1),
+        hours=hour,
+        mins=num(4),
+        secs=F.lit(0),
     )
-    day = F.try_to_date(date, "M/d/yyyy").cast("timestamp_ntz")
-    return day + F.make_dt_interval(secs=F.unix_seconds(instant))
 
 
 def floor_hour(ts: Column) -> Column:

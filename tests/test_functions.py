@@ -26,7 +26,9 @@ GOOD = [
     "  5/1/2021 13:05 ",
 ]
 BAD = ["2/30/2021 0:00", "5/1/2021", "5/1/2021 0:00:30", "2021-05-01 13:05", "", "5/1-2021 13:05",
-       "5/1/2021 24:00", "5/1/2021 13:60", "5/1/2021 0:05 AM", "5/1/2021 13:05 PM", "##########", None]
+       "5/1/2021 24:00", "5/1/2021 13:60", "5/1/2021 0:05 AM", "5/1/2021 13:05 PM", "##########", None,
+       # Text already shaped like the parser's internal field layout must not parse.
+       "5/1/2021/13/05/", "5/1/2021/13/05", "5/1/0000 0:00", "5/1/2021 1:05 pm"]
 
 
 def _parse(spark, texts):
