@@ -18,8 +18,9 @@ def csv_metrics(
     tz: str = DEFAULT_TZ,
 ) -> SiteMetrics:
     """Metric tables of every site whose export files lie under ``csv_path``."""
-    raw = export_raw_data(read_export_csv(spark, csv_path))
-    return site_metrics(raw.select("site", "date_time", "value"), threshold, months, tz, raw_data=raw)
+    scan = read_export_csv(spark, csv_path)
+    readings = export_raw_data(scan, pass_through=False).select("site", "date_time", "value")
+    return site_metrics(readings, threshold, months, tz, raw_data=export_raw_data(scan))
 
 
 def run_csv_job(

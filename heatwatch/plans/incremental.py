@@ -49,7 +49,7 @@ def ingest_exports(lines: DataFrame, out_dir: str) -> dict[str, str]:
     rejected line keeps its file, line number and raw text with a reason.
     Both outputs come from one parse, persisted across the two writes.
     """
-    parsed = parse_export_lines(lines).persist()
+    parsed = parse_export_lines(lines, carry=("file_name", "line_no", "timestamp", "value")).persist()
     paths = {"readings": f"{out_dir}/readings", "quarantine": f"{out_dir}/quarantine"}
     try:
         valid = parsed.where(F.col("date_time").isNotNull() & F.col("value_num").isNotNull())

@@ -359,14 +359,16 @@ def approx_hourly_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every export line's timestamp text with its parsed time."""
-    return parse_export_lines(read_table(spark, tables_dir, "export_lines", spread=True)).select(
+    lines = read_table(spark, tables_dir, "export_lines", spread=True)
+    return parse_export_lines(lines, carry=("file_name", "line_no", "timestamp")).select(
         "file_name", "line_no", "timestamp", "date_time"
     )
 
 
 def coerce_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every export line's value text with its number."""
-    return parse_export_lines(read_table(spark, tables_dir, "export_lines", spread=True)).select(
+    lines = read_table(spark, tables_dir, "export_lines", spread=True)
+    return parse_export_lines(lines, carry=("file_name", "line_no", "value")).select(
         "file_name", "line_no", "value", "value_num"
     )
 
@@ -393,7 +395,8 @@ def conflicting_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts by validity class per export file."""
-    return qa.export_quality_profile(parse_export_lines(read_table(spark, tables_dir, "export_lines", spread=True)))
+    lines = read_table(spark, tables_dir, "export_lines", spread=True)
+    return qa.export_quality_profile(parse_export_lines(lines, carry=("file_name",)))
 
 
 def export_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

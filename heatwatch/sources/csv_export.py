@@ -50,17 +50,18 @@ def stream_export_csv(spark: SparkSession, path: str, files_per_batch: int = 1)
     )
 
 
-def export_raw_data(exports: DataFrame) -> DataFrame:
-    """Parsed readings of all months with pass-through columns, tagged by site.
+def export_raw_data(exports: DataFrame, pass_through: bool = True) -> DataFrame:
+    """Parsed readings of all months, tagged by site, with or without pass-through columns.
 
     Lines lacking a parsed time or a number are dropped; empty fields are NULL.
+    Without ``pass_through`` only ``site``, ``date_time`` and ``value`` are
+    produced, so the scan skips the other columns (comments can be long).
     """
+    extra = ("timestamp", "grade", "approval", "comment") if pass_through else ()
     parsed = exports.select(
-        "timestamp",
+        *extra[:1],
         coerce_number(F.col("value")).alias("value"),
-        "grade",
-        "approval",
-        "comment",
+        *extra[1:],
         parse_mdy_hm(F.col("timestamp")).alias("date_time"),
         site_from_file_name(F.col("file_name")).alias("site"),
     )

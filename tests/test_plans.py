@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from heatwatch.operators.hourly import hourly_means
+from heatwatch.operators.quality import export_quality_profile
+from heatwatch.plans.csv_job import csv_metrics
 from heatwatch.plans.pipeline import site_metrics
-from heatwatch.sources import clean_export_readings, current_readings
+from heatwatch.sources import clean_export_readings, current_readings, parse_export_lines
 
 
 def _plan(df) -> str:
@@ -28,12 +31,34 @@ def test_summary_plans_have_no_python_or_cartesian(spark):
                 assert "[site" in line.split("], [", 1)[-1] or "site#" in line, (name, line)
 
 
+def _scanned_columns(df) -> set[str]:
+    """Column names of the file scan, from its output list (``ReadSchema`` text is truncated)."""
+    line = next(ln for ln in _plan(df).splitlines() if "FileScan" in ln)
+    inside = line.split("[", 1)[1].split("]", 1)[0]
+    return {c.split("#")[0] for c in inside.split(",")}
+
+
 def test_export_scan_reads_only_needed_columns(spark, tmp_path):
     path = str(tmp_path / "lines")
+    # A made-up export line with a long field note.
     spark.createDataFrame(
-        [("Water Temp.Top@S.EntireRecord.csv", 2, "5/1/2021 0:00", "20", "A", None, "x" * 50)],
+        [("Water Temp.Top@S.EntireRecord.csv", 2, "5/1/2021 0:00", "20", "A", None, "x" * 5000)],
         "file_name STRING, line_no BIGINT, timestamp STRING, value STRING, grade STRING, approval STRING, comment STRING",
     ).write.parquet(path)
-    df = clean_export_readings(spark.read.parquet(path))
-    plan = _plan(df)
-    assert "comment" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    lines = spark.read.parquet(path)
+    assert _scanned_columns(clean_export_readings(lines)) == {"file_name", "timestamp", "value"}
+    assert _scanned_columns(hourly_means(clean_export_readings(lines))) == {"file_name", "timestamp", "value"}
+    profile = export_quality_profile(parse_export_lines(lines, carry=("file_name",)))
+    assert _scanned_columns(profile) == {"file_name", "timestamp", "value"}
+
+
+def test_csv_metrics_scan_skips_pass_through_columns(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # A made-up export file.
+    (folder / "Water Temp.Top@S.EntireRecord.csv").write_text(
+        "timestamp,value,grade,approval,comment\n5/1/2021 0:00,26,A,Approved,note\n"
+    )
+    m = csv_metrics(spark, str(folder))
+    assert not {"grade", "approval", "comment"} & _scanned_columns(m.hourly_data)
+    assert "comment" in _scanned_columns(m.raw_data)
