@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwatch.operators.daily import warm_runs
+from heatwatch.operators.events import label_runs
 
 SITE_KEYS = ("site",)
 ANNUAL_KEYS = ("site", "Year")
@@ -64,13 +65,14 @@ def _event_aggregates(events: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def _zero_filled(single_se_zero: bool) -> list[Column]:
-    """Event columns after a left join: keys without events get count, mean and SE 0.
+    """Event columns zero-filled: keys without events (count NULL or 0) get count, mean and SE 0.
 
     A single event's SE is NULL unless ``single_se_zero``.
     """
-    se = F.coalesce("se_days", F.lit(0.0)) if single_se_zero else F.when(
-        F.col("n_events").isNull(), F.lit(0.0)
-    ).otherwise(F.col("se_days"))
+    none = F.coalesce(F.col("n_events"), F.lit(0)) == 0
+    se = F.coalesce("se_days", F.lit(0.0)) if single_se_zero else F.when(none, F.lit(0.0)).otherwise(
+        F.col("se_days")
+    )
     return [
         F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
         F.coalesce("mean_days", F.lit(0.0)).alias("mean_days"),
@@ -78,19 +80,27 @@ def _zero_filled(single_se_zero: bool) -> list[Column]:
     ]
 
 
-def event_stats(
-    events: DataFrame, groups: DataFrame, keys: tuple[str, ...], single_se_zero: bool
+def run_stats(
+    hourly_m: DataFrame, flag: Column, keys: tuple[str, ...], single_se_zero: bool
 ) -> DataFrame:
-    """Event count, mean duration in days and its standard error per key.
-
-    ``groups`` lists every key that must appear (for example all observed
-    years), so keys without events get count, mean and SE 0. A single event's
-    SE is NULL unless ``single_se_zero``.
+    """Count, mean duration in days and SE of the runs where ``flag`` holds, per key.
+
+    Every key with hours gets a row, in one pass over the hours: runs are
+    numbered by one window per site-year, and grouping by (site, Year, run)
+    yields each run's flagged hours. The numbering rows before a site-year's
+    first run, and the unflagged hours after each run, form groups with zero
+    flagged hours; they carry no run but keep the key present, so no second
+    branch has to list the keys.
     """
-    stats = _event_aggregates(events, keys)
-    return groups.select(*keys).join(stats, list(keys), "left").select(
-        *keys, *_zero_filled(single_se_zero)
+    labelled = label_runs(hourly_m, flag)
+    per_run = labelled.groupBy("site", "Year", "event_id").agg(F.count_if("_in").alias("_hours"))
+    days = F.when(F.col("_hours") > 0, F.col("_hours") / 24.0)
+    stats = per_run.groupBy(*keys).agg(
+        F.count(days).alias("n_events"),
+        F.avg(days).alias("mean_days"),
+        (F.stddev_samp(days) / F.sqrt(F.count(days))).alias("se_days"),
     )
+    return stats.select(*keys, *_zero_filled(single_se_zero))
 
 
 def day_stats(daily: DataFrame, keys: tuple[str, ...]) -> DataFrame:

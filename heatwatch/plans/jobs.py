@@ -110,16 +110,14 @@ def warming_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_stats_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event count, mean duration and its SE per site, pooled over years."""
-    hourly, events = _stored_events(spark, tables_dir)
-    sites = hourly.select("site").distinct()
-    return sm.event_stats(events, sites, ("site",), single_se_zero=False)
+    return sm.run_stats(stored_hourly(spark, tables_dir), F.col("above_thresh"), ("site",), single_se_zero=False)
 
 
 def event_stats_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event count, mean duration and SE per site and observed year."""
-    hourly, events = _stored_events(spark, tables_dir)
-    years = sm.observed_years(dl.daily_metrics(hourly))
-    return sm.event_stats(events, years, ("site", "Year"), single_se_zero=True)
+    return sm.run_stats(
+        stored_hourly(spark, tables_dir), F.col("above_thresh"), ("site", "Year"), single_se_zero=True
+    )
 
 
 def cooling_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,6 +476,5 @@ def metrics_report_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cooling_event_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cooling-event count, mean duration in days and SE per site and observed year."""
     hourly = stored_hourly(spark, tables_dir)
-    cooling = ev.cooling_events(hourly, DEFAULT_THRESHOLD)
-    years = sm.observed_years(dl.daily_metrics(hourly))
-    return sm.event_stats(cooling, years, ("site", "Year"), single_se_zero=True)
+    cool = F.col("hourly_temp") < F.lit(DEFAULT_THRESHOLD)
+    return sm.run_stats(hourly, cool, ("site", "Year"), single_se_zero=True)
