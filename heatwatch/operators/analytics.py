@@ -43,8 +43,10 @@ def annual_hdh_pivot(hourly_m: DataFrame, years: tuple[int, ...]) -> DataFrame:
 def annual_hdh_rank(hourly_m: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` sites per year by total HDH (ties by site), ranked 1.. without gaps.
 
-    The window is partitioned by year over one row per site-year, so each
-    partition holds one row per site.
+    The window is partitioned by year over one row per site-year. Because the
+    ranking is a ``row_number`` filtered to ``top``, Spark inserts a partial
+    group limit before the shuffle: each map task sends at most ``top`` rows
+    per year, however many sites the network has.
     """
     w = Window.partitionBy("Year").orderBy(F.desc("Total_HDH"), F.asc("site"))
     return (
