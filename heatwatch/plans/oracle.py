@@ -177,6 +177,18 @@ hm AS (
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "sampling_interval_profile": """
+        WITH t AS (SELECT DISTINCT record_name, date_time FROM series_points WHERE date_time IS NOT NULL),
+        s AS (SELECT record_name, CAST(floor((epoch_us(date_time) - epoch_us(
+                lag(date_time) OVER (PARTITION BY record_name ORDER BY date_time))) / 60000000.0) AS BIGINT) AS spacing
+              FROM t),
+        c AS (SELECT record_name, spacing, count(*) AS n FROM s WHERE spacing IS NOT NULL GROUP BY ALL),
+        m AS (SELECT record_name, spacing AS mode_minutes,
+                     row_number() OVER (PARTITION BY record_name ORDER BY n DESC, spacing) AS rn,
+                     sum(n) OVER (PARTITION BY record_name) AS n_spacings FROM c)
+        SELECT m.record_name, m.mode_minutes, CAST(m.n_spacings AS BIGINT) AS n_spacings,
+               CAST(r.interval_min AS BIGINT) AS interval_min, m.mode_minutes = r.interval_min AS matches
+        FROM m LEFT JOIN records r USING (record_name) WHERE rn = 1""",
     "site_threshold_events": _with(READINGS_CTE)
     + """, th AS (SELECT site, threshold_c AS threshold FROM sites WHERE threshold_c IS NOT NULL),
         h AS (SELECT k.site, th.threshold, date_trunc('hour', k.date_time) AS Hour, round(avg(k.value), 9) AS t
