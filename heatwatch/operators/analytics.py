@@ -109,47 +109,27 @@ def threshold_summary(hourly_m: DataFrame, threshold: Column) -> DataFrame:
 def threshold_sweep(hourly_m: DataFrame, thresholds: tuple[float, ...]) -> DataFrame:
     """Per site and threshold: HDH, hot hours, events and percent hot.
 
-    Each hour is repeated once per threshold with ``explode`` (a generator, not
-    a join), and events are numbered per site, year and threshold.
+    One window finds the observed hour before each hour; an event begins where
+    an hour is hot and the one before is not. All thresholds are aggregated
+    side by side and then turned into rows, so hours are never repeated.
     """
-    swept = hourly_m.select(
-        "site",
-        "Year",
-        "Hour",
-        "hourly_temp",
-        F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"),
-    )
+    before = F.lag("hourly_temp").over(Window.partitionBy("site", "Year").orderBy("Hour"))
+    hours = hourly_m.select("site", "hourly_temp", before.alias("before"))
     t = F.col("hourly_temp")
-    judged = swept.withColumns(
-        {
-            "HDH_hour": F.greatest(t - F.col("threshold"), F.lit(0.0)),
-            "above_thresh": t > F.col("threshold"),
-        }
-    )
-    labelled = label_runs(judged, F.col("above_thresh"), keys=("site", "Year", "threshold"))
-    per_year = labelled.groupBy("site", "threshold", "Year").agg(
-        F.sum("HDH_hour").alias("Total_HDH"),
-        F.count_if("above_thresh").alias("hot_hours"),
-        F.coalesce(F.max("event_id"), F.lit(0)).alias("n_events"),
-        F.count(F.lit(1)).alias("hours"),
-    )
-    return (
-        per_year.groupBy("site", "threshold")
-        .agg(
-            F.sum("Total_HDH").alias("Total_HDH"),
-            F.sum("hot_hours").alias("hot_hours"),
-            F.sum("n_events").cast("long").alias("n_events"),
-            F.sum("hours").alias("_hours"),
-        )
-        .select(
-            "site",
-            "threshold",
-            "Total_HDH",
-            "hot_hours",
-            "n_events",
-            (F.col("hot_hours") * 100.0 / F.col("_hours")).alias("pct_time_above"),
+
+    def figures(threshold: float) -> Column:
+        limit = F.lit(float(threshold))
+        begins = (t > limit) & ~F.coalesce(F.col("before") > limit, F.lit(False))
+        return F.struct(
+            limit.alias("threshold"),
+            F.sum(F.greatest(t - limit, F.lit(0.0))).alias("Total_HDH"),
+            F.count_if(t > limit).alias("hot_hours"),
+            F.count_if(begins).alias("n_events"),
+            (F.count_if(t > limit) * 100.0 / F.count(F.lit(1))).alias("pct_time_above"),
         )
-    )
+
+    swept = hours.groupBy("site").agg(F.array(*[figures(x) for x in thresholds]).alias("rows"))
+    return swept.select("site", F.inline("rows"))
 
 
 def estuary_names(sites: DataFrame) -> DataFrame:
@@ -236,6 +216,6 @@ def hdh_consistency(
     cols = ["from_hours", "from_days", "from_events", "from_years", "from_site"]
     hi = F.greatest(*[F.col(c) for c in cols])
     lo = F.least(*[F.col(c) for c in cols])
-    scale = F.greatest(F.abs(hi), F.abs(lo), F.lit(1.0))
+    scale = F.greatest(F.abs(hi), F.abs(lo))
     agree = F.coalesce((hi - lo) <= F.lit(tolerance) * scale, F.lit(False))
     return joined.select("site", *cols, agree.alias("consistent"))

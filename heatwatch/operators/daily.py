@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatwatch.settings import SEASON_MONTHS
 
 
 def daily_metrics(hourly_m: DataFrame, months: tuple[int, ...] | None = None) -> DataFrame:
@@ -28,11 +27,6 @@ def daily_metrics(hourly_m: DataFrame, months: tuple[int, ...] | None = None) ->
     return daily
 
 
-def season_daily_metrics(hourly_m: DataFrame, months: tuple[int, ...] = SEASON_MONTHS) -> DataFrame:
-    """Daily metrics with the season applied again to the day's date."""
-    return daily_metrics(hourly_m, months)
-
-
 def warm_runs(daily: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Longest run of consecutive daily rows with positive HDH per key; 0 without warm days.
 

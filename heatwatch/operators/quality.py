@@ -141,14 +141,23 @@ def reference_integrity(
 def sampling_interval_profile(points: DataFrame, records: DataFrame) -> DataFrame:
     """Each record's most frequent spacing in minutes (ties: smaller) against its nominal interval.
 
-    Distinct times are sorted per record only (a record spans a bounded
-    period at its sampling rate); spacings are then counted per record.
+    Distinct times are sorted per record and month, however long the record
+    is. The spacing across each month's edge comes from the months' first and
+    last times.
     """
     times = points.where(F.col("date_time").isNotNull()).select("record_name", "date_time").distinct()
-    w = Window.partitionBy("record_name").orderBy("date_time")
-    spacings = times.select(
-        "record_name", minutes_between(F.lag("date_time").over(w), F.col("date_time")).alias("spacing")
-    ).where(F.col("spacing").isNotNull())
+    month = F.year("date_time") * 12 + F.month("date_time")
+    in_month = times.withColumn("_month", month)
+    w = Window.partitionBy("record_name", "_month").orderBy("date_time")
+    edges = in_month.groupBy("record_name", "_month").agg(
+        F.min("date_time").alias("_first"), F.max("date_time").alias("_last")
+    )
+    before = F.lag("_last").over(Window.partitionBy("record_name").orderBy("_month"))
+    spacings = (
+        in_month.select("record_name", minutes_between(F.lag("date_time").over(w), F.col("date_time")).alias("spacing"))
+        .unionByName(edges.select("record_name", minutes_between(before, F.col("_first")).alias("spacing")))
+        .where(F.col("spacing").isNotNull())
+    )
     counts = spacings.groupBy("record_name", "spacing").agg(F.count(F.lit(1)).alias("_n"))
     best = counts.groupBy("record_name").agg(
         F.max(F.struct(F.col("_n"), (-F.col("spacing")).alias("_neg"))).alias("_best"),

@@ -18,26 +18,6 @@ from heatwatch.operators.events import label_runs
 SITE_KEYS = ("site",)
 ANNUAL_KEYS = ("site", "Year")
 
-# Output columns of both summaries after their keys, in report order.
-SUMMARY_COLUMNS = (
-    "date_start",
-    "date_end",
-    "Total_HDH",
-    "Total_CDH",
-    "Mean_HDH_daily",
-    "Mean_CDH_daily",
-    "Max_HDH_daily",
-    "mean_temp",
-    "max_temp",
-    "min_temp",
-    "Duration_warmest_period_days",
-    "Number_warming_events",
-    "Mean_warming_event_duration_days",
-    "SE_warming_event_duration_days",
-    "n_days",
-    "Site_pct_time_above",
-)
-
 
 def pct_above(hourly_m: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Observed hours, hot hours and percent hot per key, weighted by hours."""

@@ -17,18 +17,11 @@ from heatwatch.operators import events as ev
 from heatwatch.operators.daily import daily_metrics
 from heatwatch.operators.hourly import hourly_means, hourly_metrics, season_filter
 from heatwatch.operators.quality import quarantine_reasons
-from heatwatch.session import shared_dir
+from heatwatch.session import path_exists, run_dir, shared_dir, write_and_read
 from heatwatch.sources import current_points, current_readings, parse_export_lines
 from heatwatch.settings import DEFAULT_THRESHOLD, SEASON_MONTHS
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay as they are."""
     (
@@ -47,48 +40,56 @@ def ingest_exports(lines: DataFrame, out_dir: str) -> dict[str, str]:
 
     Valid lines become canonical readings (site, date_time, value); each
     rejected line keeps its file, line number and raw text with a reason.
-    Both outputs come from one parse, persisted across the two writes.
+    The parsed lines are written once, and both outputs are made from them.
     """
-    parsed = parse_export_lines(lines, carry=("file_name", "line_no", "timestamp", "value")).persist()
+    parsed = write_and_read(
+        parse_export_lines(lines, carry=("file_name", "line_no", "timestamp", "value")), run_dir(lines.sparkSession, "parsed-exports")
+    )
     paths = {"readings": f"{out_dir}/readings", "quarantine": f"{out_dir}/quarantine"}
-    try:
-        valid = parsed.where(F.col("date_time").isNotNull() & F.col("value_num").isNotNull())
-        valid.select("site", "date_time", F.col("value_num").alias("value")).write.mode(
-            "overwrite"
-        ).parquet(paths["readings"])
-        quarantine_reasons(parsed).write.mode("overwrite").parquet(paths["quarantine"])
-    finally:
-        parsed.unpersist()
+    valid = parsed.where(F.col("date_time").isNotNull() & F.col("value_num").isNotNull())
+    valid.select("site", "date_time", F.col("value_num").alias("value")).write.mode("overwrite").parquet(paths["readings"])
+    quarantine_reasons(parsed).write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 
 
 # ---------------------------------------------------------------- current points
 
 
-def _with_month_partition(df: DataFrame) -> DataFrame:
+# A stored month is cut into this many folders by record, and a change rewrites those of its records.
+RECORD_BUCKETS = 16
+
+_FOLDERS = ["p_year", "p_month", "p_bucket"]
+
+
+def _with_folders(df: DataFrame) -> DataFrame:
     return df.withColumns(
-        {"p_year": F.year("date_time"), "p_month": F.month("date_time")}
+        {
+            "p_year": F.year("date_time"),
+            "p_month": F.month("date_time"),
+            "p_bucket": F.pmod(F.xxhash64("record_name"), F.lit(RECORD_BUCKETS)).cast("int"),
+        }
     )
 
 
 def upsert_points(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Upsert one batch of points into the current table at ``table``.
 
-    The table holds one row per (record_name, date_time) and is partitioned
-    by the observation's year and month; only months the batch touches are
-    read (partition pruning through the semi-join) and rewritten.
+    The table holds one row per (record_name, date_time) in folders by the
+    observation's year and month and a bucket of records. Only folders that
+    the batch touches are read (partition pruning through the semi-join) and
+    rewritten, each by one task, so files follow the touched folders.
     """
-    incoming = _with_month_partition(batch.where(F.col("date_time").isNotNull()))
+    incoming = _with_folders(batch.where(F.col("date_time").isNotNull()))
     cols = ["record_name", "date_time", "value", "ingested_at"]
-    if _exists(spark, table):
-        touched = incoming.select("p_year", "p_month").distinct()
-        existing = spark.read.parquet(table).join(touched, ["p_year", "p_month"], "left_semi")
+    if path_exists(spark, table):
+        touched = incoming.select(*_FOLDERS).distinct()
+        existing = spark.read.parquet(table).join(touched, _FOLDERS, "left_semi")
         merged = existing.select(*cols).unionByName(incoming.select(*cols))
     else:
         merged = incoming.select(*cols)
     shared_dir(spark)
-    current = _with_month_partition(current_points(merged, keep_invalid=True)).checkpoint()
-    overwrite_partitions(current, table, ["p_year", "p_month"])
+    current = _with_folders(current_points(merged, keep_invalid=True)).checkpoint()
+    overwrite_partitions(current.repartition(*_FOLDERS), table, _FOLDERS)
 
 
 def merge_point_batches(spark: SparkSession, points: DataFrame, out_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def merge_point_batches(spark: SparkSession, points: DataFrame, out_dir: str) ->
     if bounds is not None and bounds["lo"] is not None:
         for year in range(bounds["lo"], bounds["hi"] + 1):
             upsert_points(spark, points.where(F.year("ingested_at") == year), table)
-    if not _exists(spark, table):
+    if not path_exists(spark, table):
         return spark.createDataFrame(
             [], "record_name STRING, date_time TIMESTAMP_NTZ, value DOUBLE, ingested_at TIMESTAMP_NTZ"
         )
@@ -148,9 +149,22 @@ def touched_site_years(
     )
 
 
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    """Complete versions of a versioned table, oldest first; an interrupted write leaves none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version-*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(str(status.getPath().getParent()) for status in found)
+
+
+def _write_version(df: DataFrame, table: str) -> None:
+    """Write ``df`` as the next version of ``table``; readers see it once it is complete."""
+    n = len(_versions(df.sparkSession, table)) + 1
+    df.write.mode("overwrite").parquet(f"{table}/version-{n:06d}")
+
+
 def build_annual(spark: SparkSession, points: DataFrame, records: DataFrame, table: str) -> None:
     """Write the annual table of ``points`` from scratch."""
-    annual_core(current_readings(points, records)).write.mode("overwrite").parquet(table)
+    _write_version(annual_core(current_readings(points, records)), table)
 
 
 def apply_arrivals(
@@ -166,7 +180,8 @@ def apply_arrivals(
     arrivals). Only points of touched site-years are re-read and recomputed;
     stored rows of untouched site-years are kept, and a site-year that lost
     all its readings disappears. The annual table holds one row per
-    site-year, so the merged table is written whole once its lineage is cut.
+    site-year; the merged table is written whole as a new version, and the one
+    before stays readable until it is complete.
     """
     touched = touched_site_years(arrivals, records)
     affected = (
@@ -176,14 +191,12 @@ def apply_arrivals(
         .drop("site", "Year")
     )
     fresh = annual_core(current_readings(affected, records))
-    kept = spark.read.parquet(table).join(touched, ["site", "Year"], "left_anti")
-    shared_dir(spark)
-    merged = kept.unionByName(fresh).checkpoint()
-    merged.write.mode("overwrite").parquet(table)
+    kept = spark.read.parquet(_versions(spark, table)[-1]).join(touched, ["site", "Year"], "left_anti")
+    _write_version(kept.unionByName(fresh), table)
 
 
 def read_annual(spark: SparkSession, table: str) -> DataFrame:
     """The stored annual table in its column order."""
-    return spark.read.parquet(table).select(
+    return spark.read.parquet(_versions(spark, table)[-1]).select(
         "site", F.col("Year").cast("long").alias("Year"), "Total_HDH", "Number_warming_events", "n_days"
     )

@@ -80,7 +80,7 @@ def stored_local_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_readings(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Canonical readings of all stored export lines."""
-    return clean_export_readings(read_table(spark, tables_dir, "export_lines", spread=True), keep)
+    return clean_export_readings(read_table(spark, tables_dir, "export_lines"), keep)
 
 
 def _stored_events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -278,18 +278,22 @@ def annual_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).site_summary_annual
 
 
-def stored_series_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored-series job: select every record by name, take current values, summarise per site."""
+def stored_series_site_summary(
+    spark: SparkSession, tables_dir: str, record_names: DataFrame | None = None
+) -> DataFrame:
+    """Stored-series job: select records by name, take current values, summarise per site.
+
+    ``record_names`` (one column of that name) defaults to every stored record.
+    The selected points, those with missing values included, are written as
+    ``raw_data`` beside the hourly table.
+    """
     records = read_table(spark, tables_dir, "records")
     points = read_table(spark, tables_dir, "series_points")
-    wanted = records.select("record_name")
-    chosen = points.join(wanted, "record_name", "left_semi")
-    metrics = site_metrics(
-        current_readings(chosen, records),
-        raw_data=keep_missing_points(chosen, records),
-        store=run_dir(spark, "stored-site-summary"),
-    )
-    return metrics.site_summary
+    if record_names is not None:
+        points = points.join(record_names.select("record_name").distinct(), "record_name", "left_semi")
+    store = run_dir(spark, "stored-site-summary")
+    keep_missing_points(points, records).write.parquet(f"{store}/raw_data")
+    return site_metrics(current_readings(points, records), store=store).site_summary
 
 
 def stored_series_annual_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,7 +361,7 @@ def approx_hourly_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every export line's timestamp text with its parsed time."""
-    lines = read_table(spark, tables_dir, "export_lines", spread=True)
+    lines = read_table(spark, tables_dir, "export_lines")
     return parse_export_lines(lines, carry=("file_name", "line_no", "timestamp")).select(
         "file_name", "line_no", "timestamp", "date_time"
     )
@@ -365,7 +369,7 @@ def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every export line's value text with its number."""
-    lines = read_table(spark, tables_dir, "export_lines", spread=True)
+    lines = read_table(spark, tables_dir, "export_lines")
     return parse_export_lines(lines, carry=("file_name", "line_no", "value")).select(
         "file_name", "line_no", "value", "value_num"
     )
@@ -383,7 +387,7 @@ def season_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_site_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site, record name and label of each export file, with its line count."""
-    return qa.file_site_tags(read_table(spark, tables_dir, "export_lines", spread=True))
+    return qa.file_site_tags(read_table(spark, tables_dir, "export_lines"))
 
 
 def conflicting_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,14 +397,14 @@ def conflicting_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts by validity class per export file."""
-    lines = read_table(spark, tables_dir, "export_lines", spread=True)
+    lines = read_table(spark, tables_dir, "export_lines")
     return qa.export_quality_profile(parse_export_lines(lines, carry=("file_name",)))
 
 
 def export_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load valid export readings and return the quarantined lines with reasons."""
     out = run_dir(spark, "export-ingest")
-    paths = incremental.ingest_exports(read_table(spark, tables_dir, "export_lines", spread=True), out)
+    paths = incremental.ingest_exports(read_table(spark, tables_dir, "export_lines"), out)
     return spark.read.parquet(paths["quarantine"])
 
 
@@ -457,7 +461,7 @@ def reference_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "sites"),
         read_table(spark, tables_dir, "records"),
         read_table(spark, tables_dir, "series_points"),
-        read_table(spark, tables_dir, "export_lines", spread=True),
+        read_table(spark, tables_dir, "export_lines"),
     )
 
 
@@ -468,7 +472,7 @@ def report_file_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_report_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all report tables for all sites and return each table's row count as read back."""
-    metrics = site_metrics(stored_readings(spark, tables_dir))
+    metrics = site_metrics(stored_readings(spark, tables_dir), store=run_dir(spark, "report-hours"))
     paths = write_report(metrics, metric_glossary(spark, DEFAULT_THRESHOLD), run_dir(spark, "report"))
     return report_row_counts(spark, paths)
 

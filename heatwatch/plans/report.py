@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,24 +11,20 @@ from heatwatch.settings import DEFAULT_THRESHOLD
 
 
 def glossary_rows(threshold: float = DEFAULT_THRESHOLD) -> list[tuple[str, str]]:
-    """The eleven (Metric, Description) rows of the report glossary.
-
-    Descriptions follow what the jobs compute: one hot hour makes a warm day,
-    and warming events are runs of hours.
-    """
-    t = f"{threshold:.1f}"
+    """One (Metric, Description) row for each figure of the heat summaries."""
+    t = f"{threshold:.1f}°C"
     return [
-        ("HDH", f"Heating degree-hours: hourly mean temperature in excess of {t}°C, summed over each day"),
-        ("CDH", f"Cooling degree-hours: hourly mean temperature short of {t}°C, as a negative sum over each day"),
-        ("Warming Event", f"A run of consecutive observed hours whose hourly mean exceeds {t}°C; gaps between observed hours do not end it"),
-        ("Duration warmest period", "Longest run of consecutive observed days with HDH > 0, i.e. days with at least one hot hour"),
-        ("Number of warming events", "Count of warming events, numbered within each year"),
-        ("Mean warming event duration", "Mean duration of warming events in days (hours / 24)"),
-        ("SE warming event duration", "Standard error of warming event durations in days (sample SD / sqrt(n))"),
-        ("May–September filter", "Only readings from months 5 to 9 are used"),
-        ("Aggregation", "Readings (typically every 15-30 minutes) are averaged to clock hours before any metric"),
-        ("Threshold", f"{t}°C heat threshold"),
-        ("%_abv_Tth", f"Percent of all observed hours in the season whose hourly mean exceeded {t}°C"),
+        ("Total_HDH", f"Sum over all observed hours of the degrees by which the hourly mean exceeds {t}"),
+        ("Total_CDH", f"Sum over all observed hours of the degrees by which the hourly mean stays below {t}, as a negative number"),
+        ("Mean_HDH_daily", f"Mean over observed days of the day's degree-hours above {t}"),
+        ("Mean_CDH_daily", f"Mean over observed days of the day's degree-hours below {t}, as a negative number"),
+        ("Max_HDH_daily", f"Degree-hours above {t} of the hottest day"),
+        ("Duration_warmest_period_days", f"Most observed days in a row that each have an hour above {t}"),
+        ("Number_warming_events", f"Runs of observed hours in a row above {t}"),
+        ("Mean_warming_event_duration_days", f"Mean length of the runs above {t}, as hours divided by 24"),
+        ("SE_warming_event_duration_days", f"Standard error of the lengths of the runs above {t}, in days"),
+        ("n_days", f"Observed days in the season, whether or not they rise above {t}"),
+        ("Site_pct_time_above", f"Percentage of observed hours above {t}"),
     ]
 
 
@@ -69,27 +64,23 @@ def write_report(
 
     Each table is overwritten whole (never by partition), so sites that had
     rows in an earlier run but none now leave nothing stale behind. Rows are
-    sorted within partitions for readers, without a global sort. The hourly
-    table feeds every other table, so it is persisted (memory, then disk)
-    for the duration of the writes and the readings are scanned once.
+    sorted within partitions for readers, without a global sort. Build
+    ``metrics`` with a ``store``: all tables then start from its written hourly
+    table, and the readings are scanned once.
     """
     tables = dict(metrics.tables())
     tables["metric_glossary"] = glossary
     paths = {}
-    hourly = metrics.hourly_data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in tables.items():
-            path = f"{out_dir.rstrip('/')}/{name}"
-            order = _TABLE_ORDER[name]
-            out = df.sortWithinPartitions(*order) if order else df
-            writer = out.write.mode("overwrite")
-            if fmt == "csv":
-                writer.option("header", True).csv(path)
-            else:
-                writer.format(fmt).save(path)
-            paths[name] = path
-    finally:
-        hourly.unpersist()
+    for name, df in tables.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        order = _TABLE_ORDER[name]
+        out = df.sortWithinPartitions(*order) if order else df
+        writer = out.write.mode("overwrite")
+        if fmt == "csv":
+            writer.option("header", True).csv(path)
+        else:
+            writer.format(fmt).save(path)
+        paths[name] = path
     return paths
 
 

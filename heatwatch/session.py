@@ -44,10 +44,20 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, below the shared folder."""
+    """A fresh folder for one run of a job, below the shared folder.
+
+    Results that are read back later lie there, so the folder stays after the
+    run. Whoever owns the shared folder clears old runs from it.
+    """
     return f"{shared_dir(spark)}/heatwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+
+
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` now and return a DataFrame over the written files.
 

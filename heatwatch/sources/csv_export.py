@@ -1,52 +1,94 @@
 """Scan logger CSV exports, many files in one read.
 
-Each file is ``<parameter>.<label>@<site>.EntireRecord.csv`` with the header
-``timestamp,value,grade,approval,comment``. Columns are read as text and the
-header of every file is validated against those names
-(``enforceSchema=False``): a file whose header lacks a column, or names them
-in another order, fails the scan instead of being misread by position.
+Each file has a header line that names its columns. Files need ``timestamp``
+and ``value``, wherever they stand; every further column is passed through.
+Files with the same header form one layout and are read together by it.
 """
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.functions import coerce_number, parse_mdy_hm, site_from_file_name
 from heatwatch.sources.export import evaluate_once
 
-# Columns of a logger export, in header order, all read as text.
-EXPORT_CSV_SCHEMA = "timestamp STRING, value STRING, grade STRING, approval STRING, comment STRING"
+REQUIRED = ("timestamp", "value")
 
+# Columns that the scan adds; a file's own column of that name gets a number.
+_ADDED = ("file_name", "site", "date_time")
 
-def _csv_options() -> dict[str, str]:
-    return {
-        "header": "true",
-        "enforceSchema": "false",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "mode": "FAILFAST",
-    }
 
+def column_names(header: str) -> list[str]:
+    """Distinct column names for a header line; unnamed and repeated columns are numbered."""
+    names, taken = [], {name: 1 for name in _ADDED}
+    for at, cell in enumerate(next(csv.reader([header.removeprefix("\ufeff")]), []), start=1):
+        name = cell or f"column_{at}"
+        taken[name.lower()] = n = taken.get(name.lower(), 0) + 1
+        names.append(name if n == 1 else f"{name}_{n}")
+    return names
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All export files under ``path`` in one scan, with the decoded file name."""
-    return (
-        spark.read.options(**_csv_options())
-        .schema(EXPORT_CSV_SCHEMA)
-        .csv(path)
-        .withColumn("file_name", F.try_url_decode(F.col("_metadata.file_name")))
+
+def export_layouts(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """Header lines of the export files under ``path``, each with its files.
+
+    The driver holds one name per file, as Spark's own file listing does.
+    """
+    first = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    headers = (
+        spark.read.text(path)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select("value", F.col("_metadata.file_path").alias("file"), first.alias("at"))
+        .groupBy("file")
+        .agg(F.min_by("value", "at").alias("header"))
     )
+    layouts: dict[str, list[str]] = {}
+    for row in headers.orderBy("file").toLocalIterator():
+        layouts.setdefault(row.header, []).append(row.file)
+    return layouts
+
+
+def read_export_csv(spark: SparkSession, path: str | list[str], site: str | None = None) -> DataFrame:
+    """All export files under ``path``: their columns as text, the decoded file name and the site.
+
+    Columns are bound by name, and those a file lacks are NULL. Lines with too
+    few fields end in NULLs. ``site`` names the site of all files; without it,
+    the file name does. A file whose header lacks ``timestamp`` or ``value``
+    raises a ValueError.
+    """
+    layouts = export_layouts(spark, path) if path else {}
+    tables = []
+    for header, files in layouts.items():
+        names = column_names(header)
+        if not set(REQUIRED) <= set(names):
+            raise ValueError(f"no timestamp or value column in {', '.join(files[:5])}")
+        schema = ", ".join(f"`{name.replace('`', '``')}` STRING" for name in names)
+        table = (
+            spark.read.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+            .schema(schema)
+            .csv(path)
+        )
+        if len(layouts) > 1:  # Spark leaves out the files of other layouts when it lists them
+            table = table.where(F.col("_metadata.file_path").isin(files))
+        tables.append(table.withColumn("file_name", F.try_url_decode(F.col("_metadata.file_name"))))
+    if not tables:
+        tables = [spark.createDataFrame([], "timestamp STRING, value STRING, file_name STRING")]
+    exports = tables[0]
+    for table in tables[1:]:
+        exports = exports.unionByName(table, allowMissingColumns=True)
+    return exports.withColumn("site", F.lit(site) if site is not None else site_from_file_name(F.col("file_name")))
 
 
-def stream_export_csv(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Export files arriving in ``path`` as a stream with a fixed schema."""
+def stream_export_csv(spark: SparkSession, path: str, files_per_batch: int = 100) -> DataFrame:
+    """Paths of the export files arriving in ``path``, a bounded number per micro-batch."""
     return (
-        spark.readStream.options(**_csv_options())
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .option("maxFilesPerTrigger", str(files_per_batch))
-        .schema(EXPORT_CSV_SCHEMA)
-        .csv(path)
-        .withColumn("file_name", F.try_url_decode(F.col("_metadata.file_name")))
+        .load(path)
+        .select("path")
     )
 
 
@@ -57,12 +99,12 @@ def export_raw_data(exports: DataFrame, pass_through: bool = True) -> DataFrame:
     Without ``pass_through`` only ``site``, ``date_time`` and ``value`` are
     produced, so the scan skips the other columns (comments can be long).
     """
-    extra = ("timestamp", "grade", "approval", "comment") if pass_through else ()
+    extra = [f"`{c}`" for c in exports.columns if c not in (*REQUIRED, *_ADDED)] if pass_through else []
     parsed = exports.select(
-        *extra[:1],
+        *(["timestamp"] if pass_through else []),
         coerce_number(F.col("value")).alias("value"),
-        *extra[1:],
+        *extra,
         parse_mdy_hm(F.col("timestamp")).alias("date_time"),
-        site_from_file_name(F.col("file_name")).alias("site"),
+        "site",
     )
     return evaluate_once(parsed).where(F.col("date_time").isNotNull() & F.col("value").isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatwatch.functions import is_missing
-from heatwatch.functions.timestamps import wall_clock_micros
+from heatwatch.functions.timestamps import floor_hour, wall_clock_micros
 
 _KEY = ["record_name", "date_time"]
 
@@ -20,9 +20,10 @@ _KEY = ["record_name", "date_time"]
 def current_points(points: DataFrame, keep_invalid: bool = False) -> DataFrame:
     """One row per (record_name, date_time): the current value and its ``ingested_at``.
 
-    Rows without a time are set aside. The table is hash-partitioned once on the
-    pair; both aggregation levels reuse that partitioning, so raw points cross
-    the network a single time. The first level collapses rows that share an
+    Rows without a time are set aside. The table is hash-partitioned once by
+    record and clock hour; both aggregation levels reuse that partitioning, and
+    a later hourly mean finds each record's hour in one task, so few more rows
+    than record-hours cross the network again. The first level collapses rows that share an
     arrival time (keeping the largest valid value), which makes the arg-max of
     the second level unique and deterministic while both stay hash aggregates.
     With ``keep_invalid`` false, pairs whose current value is NULL or NaN are dropped.
@@ -30,9 +31,15 @@ def current_points(points: DataFrame, keep_invalid: bool = False) -> DataFrame:
     valid = ~is_missing(F.col("value"))
     ranked = (
         points.where(F.col("date_time").isNotNull())
-        .select(*_KEY, "ingested_at", "value", valid.cast("int").alias("_valid"))
-        .repartition(*_KEY)
-        .groupBy(*_KEY, "ingested_at", "_valid")
+        .select(
+            *_KEY,
+            floor_hour(F.col("date_time")).alias("_hour"),
+            "ingested_at",
+            "value",
+            valid.cast("int").alias("_valid"),
+        )
+        .repartition("record_name", "_hour")
+        .groupBy(*_KEY, "_hour", "ingested_at", "_valid")
         .agg(
             F.max(F.when(F.col("_valid") == 1, F.col("value"))).alias("_best"),
             # Invalid rows sharing an arrival: NaN when any is NaN, else NULL.
@@ -46,14 +53,14 @@ def current_points(points: DataFrame, keep_invalid: bool = False) -> DataFrame:
             wall_clock_micros(F.col("ingested_at")) * 2 + F.col("_valid"),
         )
     )
-    current = ranked.groupBy(*_KEY).agg(
+    current = ranked.groupBy(*_KEY, "_hour").agg(
         F.max_by("_value", "_order").alias("value"),
         F.max_by("_valid", "_order").alias("_valid"),
         F.max("ingested_at").alias("ingested_at"),
     )
     if not keep_invalid:
         current = current.where(F.col("_valid") == 1)
-    return current.drop("_valid")
+    return current.drop("_valid", "_hour")
 
 
 def current_readings(points: DataFrame, records: DataFrame) -> DataFrame:

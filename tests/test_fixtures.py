@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from heatwatch.plans.csv_job import csv_metrics
 from heatwatch.plans.pipeline import site_metrics
+from heatwatch.sources.csv_export import export_raw_data, read_export_csv
 from heatwatch.sources import current_points, current_readings, keep_missing_points
 from tests.fixtures import F1_CSV, HEADER, export_file_name, lines_of, write_csv
 
@@ -184,11 +185,23 @@ def test_f7_sites_and_files_in_one_scan(spark, tmp_path, f1):
     for site in ("S1", "S2"):
         got = {tuple(r)[1:] for r in m.site_summary_annual.where(F.col("site") == site).drop("site").collect()}
         assert got == one
-    bad = str(tmp_path / "bad")
-    write_csv(bad, export_file_name("S1"), F1_CSV)
-    write_csv(bad, export_file_name("S3"), "value,timestamp,grade,approval,comment\n20,5/1/2021 0:00,,,\n")
-    with pytest.raises(Exception):
-        csv_metrics(spark, bad).raw_data.count()
+
+
+def test_columns_are_bound_by_name(spark, tmp_path):
+    """Made-up files: the two needed columns only, another order with an extra column, and a short row."""
+    folder = str(tmp_path / "layouts")
+    write_csv(folder, export_file_name("S1"), "timestamp,value\n5/1/2021 0:00,20\n5/1/2021 1:00,21\n")
+    write_csv(folder, export_file_name("S2"), 'battery,value,timestamp\n"3,1",22,5/1/2021 2:00\n,23,5/1/2021 3:00\n')
+    write_csv(folder, export_file_name("S3"), HEADER + "5/1/2021 4:00,24\n")
+    raw = export_raw_data(read_export_csv(spark, folder))
+    got = {(r.site, r.date_time.hour, r.value, r.battery) for r in raw.collect()}
+    assert got == {("S1", 0, 20.0, None), ("S1", 1, 21.0, None), ("S2", 2, 22.0, "3,1"), ("S2", 3, 23.0, None), ("S3", 4, 24.0, None)}
+    assert {"grade", "approval", "comment", "battery"} <= set(raw.columns)
+    named = export_raw_data(read_export_csv(spark, folder, site="Pier"))
+    assert [r.site for r in named.select("site").distinct().collect()] == ["Pier"]
+    write_csv(folder, export_file_name("S4"), "time,value\n5/1/2021 0:00,20\n")
+    with pytest.raises(ValueError, match="S4"):
+        read_export_csv(spark, folder)
 
 
 def test_current_value_ties_prefer_largest_valid(spark):

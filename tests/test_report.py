@@ -21,7 +21,7 @@ def _readings(spark, sites):
 def test_glossary_names_threshold():
     rows = glossary_rows(25.0)
     assert len(rows) == 11
-    assert sum("25.0" in desc for _, desc in rows) == 5
+    assert all("25.0" in desc for _, desc in rows)
 
 
 def test_roundtrip_and_no_stale_rows(spark, tmp_path):
