@@ -3,8 +3,8 @@
 A text is a sequence of hashed five-word shingles. For one hash function, all
 long subsequences whose smallest hash is at the same place form a compact
 window; a Cartesian tree over the hashes gives every window of a text at once.
-Equal minima bring the windows of different texts together. Places where the
-windows of enough hash functions meet are compared word by word.
+Equal minima bring the windows of different texts together. Stretches where the
+windows of enough hash functions meet are then compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -27,9 +27,10 @@ SHINGLE = 5
 MIN_WORDS = 50
 WIDTH = MIN_WORDS - SHINGLE + 1
 
-# Hash functions, and how many must find a repeat around one place.
-HASHES = 3
-ENOUGH = 2
+# Hash functions, and how many must find a stretch. Equal passages meet in both; of passages with 80% equal
+# shingles 96% meet in one, and the comparison leaves out chance meetings.
+HASHES = 2
+ENOUGH = 1
 
 # Share of a passage's shingles that stand in the other text too.
 SIMILAR = 0.8
@@ -86,26 +87,73 @@ def text_windows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(windows, "key BIGINT, doc_id BIGINT, hash_no INT, low INT, place INT, high INT")
 
 
-def alike(mine: np.ndarray, other: np.ndarray) -> tuple[int, int] | None:
-    """The stretch of ``mine`` (shingles, end exclusive) that stands in ``other``, if it is long and similar enough."""
+def alike(mine: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
+    """Parts of ``mine`` (shingles, end exclusive) that stand in ``other`` and are long and similar enough."""
     same = np.isin(mine, other)
-    for penalty in (1.5, 4.0):
-        total = np.concatenate(([0.0], np.cumsum(np.where(same, 1.0, -penalty))))
-        lowest = np.minimum.accumulate(total)
-        end = int(np.argmax(total - lowest))
-        start = int(np.argmin(total[: end + 1]))
-        if end - start >= WIDTH and same[start:end].mean() >= SIMILAR:
-            return start, end
-    return None
+    parts, todo = [], [(0, len(mine))]
+    while todo:
+        low, high = todo.pop()
+        for penalty in (1.5, 4.0) if high - low >= WIDTH else ():
+            total = np.concatenate(([0.0], np.cumsum(np.where(same[low:high], 1.0, -penalty))))
+            end = low + int(np.argmax(total - np.minimum.accumulate(total)))
+            start = low + int(np.argmin(total[: end - low + 1]))
+            if end - start >= WIDTH and same[start:end].mean() >= SIMILAR:
+                parts.append((start, end))
+                todo += [(low, start), (end, high)]
+                break
+    return parts
+
+
+def meeting_stretches(windows: DataFrame, shared: DataFrame) -> DataFrame:
+    """Where windows of a document meet those of the first document with the same key.
+
+    One row per stretch: doc_id, lead (the first document), shift (places that
+    the stretch is further on than in the lead), low and high. Two windows meet
+    where both hold the same places, at least a passage long. Meetings with one
+    shift that overlap are one stretch.
+    """
+    met = written(windows.join(broadcast_if_small(shared), "key"), "shared-windows")
+    first = met.where("doc_id = lead").groupBy("key").agg(F.min(F.struct("place", "low", "high")).alias("first"))
+    shift = F.col("place") - F.col("first.place")
+    low = F.greatest("low", F.col("first.low") + shift, F.col("place") - WIDTH + 1)
+    high = F.least("high", F.col("first.high") + shift, F.col("place") + WIDTH - 1)
+    meetings = (
+        met.where("doc_id != lead")
+        .join(first, "key")
+        .select("doc_id", "lead", "hash_no", shift.alias("shift"), low.alias("low"), high.alias("high"))
+        .where(F.col("high") - F.col("low") + 1 >= WIDTH)
+    )
+    order = Window.partitionBy("doc_id", "lead", "shift").orderBy("low", "high", "hash_no")
+    ended = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        meetings.withColumn("begins", F.coalesce((F.col("low") > ended).cast("int"), F.lit(1)))
+        .withColumn("stretch", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "lead", "shift", "stretch")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.size(F.collect_set("hash_no")).alias("hashes"))
+        .where(F.col("hashes") >= ENOUGH)
+        .select("doc_id", "lead", "shift", "low", "high")
+    )
+
+
+def _row_shingles(batch: pa.RecordBatch, name: str) -> Iterator[np.ndarray]:
+    """Shingles of each row's text; neighbouring rows of one document are hashed once."""
+    ids = batch[name].to_numpy()
+    new = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else ids
+    times = np.diff(np.append(new, len(ids)))
+    for words, n in zip(word_hashes(batch["text"].take(pa.array(new))), times, strict=True):
+        grams = shingles(words, SHINGLE)
+        for _ in range(n):
+            yield grams
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per repeated passage: doc_id, first_word, n_words, first_doc_id.
 
     ``first_doc_id`` is the smallest doc_id found with the passage; its own
-    copy is the one to keep and has no row. Every passage of fifty words or
-    more that stands in an earlier document is found, and nearly equal ones
-    when enough of their shingles agree. Words are counted from 0. Texts that
+    copy is the one to keep and has no row. Passages of fifty words or more are
+    found, and nearly equal ones when enough of their shingles agree. One is
+    missed if the shingles with its smallest hashes also stand, by chance, in a
+    still earlier document: about one in two hundred in texts of few words. Words are counted from 0. Texts that
     are NULL or shorter have no passages. Rows with a NULL doc_id are left
     out, and rows that share a doc_id are one document.
     """
@@ -115,51 +163,60 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         windows.groupBy("key").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last").select("key", "lead"),
         "shared-minima",
     )
-    fields = ("place", "low", "high", "hash_no", "key", "lead")
-    places = windows.join(broadcast_if_small(shared), "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("places"))
+    # A document's stretches go together, so its text is joined once.
+    stretches = written(
+        meeting_stretches(windows, shared)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("lead", "shift", "low", "high")).alias("stretches")),
+        "meeting-stretches",
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Shingles around each place of the first hash function that enough others confirm."""
+        """For each lead, all stretches with their shingles; half of a hash is enough to compare two stretches."""
         for batch in batches:
-            for doc_id, found, words in zip(batch["doc_id"].to_pylist(), batch["places"], word_hashes(batch["text"]), strict=True):
-                grams = shingles(words, SHINGLE).view(np.int64)
-                place, low, high, hash_no, key, lead = (found.values.field(i).to_numpy() for i in range(len(fields)))
-                rows = []
-                # The first document of a key speaks for it once, however often it repeats itself.
-                once = np.zeros(len(key), bool)
-                once[np.unique(key, return_index=True)[1]] = True
-                for i in np.flatnonzero((hash_no < ENOUGH) & (once | (lead != doc_id))):
-                    near = slice(*np.searchsorted(place, [place[i] - WIDTH + 1, place[i] + WIDTH]))
-                    meet = (low[near] <= place[i]) & (high[near] >= place[i])
-                    if len(np.unique(hash_no[near][meet])) >= ENOUGH:
-                        start = max(low[i], place[i] - WIDTH + 1)
-                        rows.append((key[i], lead[i] == doc_id, doc_id, start, grams[start : min(high[i] + 1, place[i] + WIDTH)]))
-                if rows:
-                    types = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["key", "leads", "doc_id", "start", "grams"]
-                    )
-
-    passages = written(
-        texts.join(places, "doc_id").mapInArrow(cut, "key BIGINT, leads BOOLEAN, doc_id BIGINT, start INT, grams ARRAY<BIGINT>"),
-        "passages",
+            for doc_id, found, words in zip(batch["doc_id"].to_pylist(), batch["stretches"], word_hashes(batch["text"]), strict=True):
+                grams = shingles(words, SHINGLE).astype(np.int32)
+                by_lead: dict[int, list[dict]] = {}
+                for stretch in found.as_py():
+                    by_lead.setdefault(stretch["lead"], []).append(stretch)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": pa.array([doc_id] * len(by_lead), pa.int64()),
+                        "lead": pa.array(by_lead, pa.int64()),
+                        "shift": pa.array([[x["shift"] for x in each] for each in by_lead.values()], pa.list_(pa.int32())),
+                        "low": pa.array([[x["low"] for x in each] for each in by_lead.values()], pa.list_(pa.int32())),
+                        "grams": pa.array(
+                            [[grams[x["low"] : x["high"] + 1] for x in each] for each in by_lead.values()], pa.list_(pa.list_(pa.int32()))
+                        ),
+                    }
+                )
+
+    mine = written(
+        texts.join(stretches, "doc_id").mapInArrow(
+            cut, "doc_id BIGINT, lead BIGINT, shift ARRAY<INT>, low ARRAY<INT>, grams ARRAY<ARRAY<INT>>"
+        ),
+        "stretch-shingles",
     )
-    leads = passages.where("leads").select("key", F.col("doc_id").alias("first_doc_id"), F.col("grams").alias("first_grams"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            columns = (batch[c] for c in ("doc_id", "first_doc_id", "start", "grams", "first_grams"))
-            for doc_id, first, start, mine, other in zip(*columns, strict=True):
-                found = alike(mine.values.to_numpy(), other.values.to_numpy())
-                if found:
-                    at = start.as_py()
-                    rows.append((doc_id.as_py(), first.as_py(), at + found[0], at + found[1] + SHINGLE - 1))
+            columns = [batch[c].to_pylist() for c in ("doc_id", "lead", "shift", "low")]
+            for doc_id, lead, shifts, lows, grams, other in zip(*columns, batch["grams"], _row_shingles(batch, "lead"), strict=True):
+                other = other.astype(np.int32)
+                for shift, low, here in zip(shifts, lows, grams.values, strict=True):
+                    # Words put in or left out move the other stretch by a few places.
+                    there = other[max(0, low - shift - SHINGLE) : low - shift + len(here) + SHINGLE]
+                    for start, end in alike(here.values.to_numpy(), there):
+                        rows.append((doc_id, lead, low + start, low + end + SHINGLE - 1))
             names = ["doc_id", "first_doc_id", "low", "high"]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)], names)
 
-    found = passages.where("NOT leads").join(leads, "key").select("doc_id", "first_doc_id", "start", "grams", "first_grams")
-    spans = found.mapInArrow(compare, "doc_id BIGINT, first_doc_id BIGINT, low BIGINT, high BIGINT")
+    spans = (
+        mine.join(texts.select(F.col("doc_id").alias("lead"), "text"), "lead")
+        .select("doc_id", "lead", "shift", "low", "grams", "text")
+        .mapInArrow(compare, "doc_id BIGINT, first_doc_id BIGINT, low BIGINT, high BIGINT")
+    )
     # Overlapping spans of a document are one passage: a new one begins beyond all ends before.
     order = Window.partitionBy("doc_id").orderBy("low", "high")
     ended = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
