@@ -74,15 +74,17 @@ def text_windows(docs: DataFrame) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = [np.zeros((0, 6), np.int64)]
             for doc_id, words in zip(batch["doc_id"].to_pylist(), word_hashes(batch["text"]), strict=True):
                 grams = shingles(words, SHINGLE)
                 for i in range(HASHES):
                     values = mix(grams + np.uint64(i + 1))
                     found = compact_windows(values, WIDTH)
-                    if len(found):
-                        keys = mix(values[found[:, 1]] + np.uint64(i)).view(np.int64)
-                        fixed = [np.full(len(found), doc_id), np.full(len(found), i, np.int32)]
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, *fixed, *found.T.astype(np.int32))], names)
+                    keys = mix(values[found[:, 1]] + np.uint64(i)).view(np.int64)
+                    rows.append(np.column_stack((keys, np.full((len(found), 2), (doc_id, i)), found)))
+            columns = np.concatenate(rows).T
+            types = [pa.int64()] * 2 + [pa.int32()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types, strict=True)], names)
 
     return docs.mapInArrow(windows, "key BIGINT, doc_id BIGINT, hash_no INT, low INT, place INT, high INT")
 
@@ -205,9 +207,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             for doc_id, lead, shifts, lows, grams, other in zip(*columns, batch["grams"], _row_shingles(batch, "lead"), strict=True):
                 other = other.astype(np.int32)
                 for shift, low, here in zip(shifts, lows, grams.values, strict=True):
-                    # Words put in or left out move the other stretch by a few places.
-                    there = other[max(0, low - shift - SHINGLE) : low - shift + len(here) + SHINGLE]
-                    for start, end in alike(here.values.to_numpy(), there):
+                    # Equal stretches need no search; words put in or left out move the other by a few places.
+                    here, at = here.values.to_numpy(), low - shift
+                    if np.array_equal(here, other[at : at + len(here)]):
+                        parts = [(0, len(here))]
+                    else:
+                        parts = alike(here, other[max(0, at - SHINGLE) : at + len(here) + SHINGLE])
+                    for start, end in parts:
                         rows.append((doc_id, lead, low + start, low + end + SHINGLE - 1))
             names = ["doc_id", "first_doc_id", "low", "high"]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)], names)
