@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from heatwatch.functions import floor_hour
 from heatwatch.operators.hourly import season_filter
 from heatwatch.plans.jobs import stored_readings
-from heatwatch.plans.oracle import READINGS_CTE
+from heatwatch.plans.reference_sql import READINGS_CTE
 from heatwatch.session import run_dir, write_and_read
 
 # Calendar days on either side of a date that belong to its baseline, and the baseline's percentile.

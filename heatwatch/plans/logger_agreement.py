@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heatwatch.functions import floor_hour
 from heatwatch.functions.numbers import MEAN_DIGITS
 from heatwatch.plans.jobs import stored_readings
-from heatwatch.plans.oracle import READINGS_CTE
+from heatwatch.plans.reference_sql import READINGS_CTE
 
 
 def compare_loggers(readings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from heatwatch.functions import exact_mean, floor_hour, record_name_from_file_name
 from heatwatch.operators.hourly import hourly_metrics, season_filter
 from heatwatch.plans.jobs import stored_readings
-from heatwatch.plans.oracle import PARSED_CTE, READINGS_CTE
+from heatwatch.plans.reference_sql import PARSED_CTE, READINGS_CTE
 from heatwatch.settings import DEFAULT_THRESHOLD
 from heatwatch.sources import clean_export_readings, read_table
 

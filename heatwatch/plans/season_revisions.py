@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from heatwatch.functions import exact_mean, floor_hour, is_missing, wall_clock_micros
 from heatwatch.operators.hourly import season_filter
-from heatwatch.plans.oracle import READINGS_CTE
+from heatwatch.plans.reference_sql import READINGS_CTE
 from heatwatch.settings import DEFAULT_THRESHOLD
 from heatwatch.sources import read_table
 

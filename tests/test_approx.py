@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from heatwatch.plans import jobs
-from heatwatch.plans.oracle import ORACLE_SQL
+from heatwatch.plans.reference_sql import HOURLY_METRICS_SQL
 from tests.compare import duck
 
 
@@ -37,7 +37,7 @@ def test_approx_quantiles_within_rank_error(spark, tables):
     d, con = tables
     groups = defaultdict(list)
     for site, year, t in con.execute(
-        f"SELECT site, Year, hourly_temp FROM ({ORACLE_SQL['hourly_metrics']})"
+        f"SELECT site, Year, hourly_temp FROM ({HOURLY_METRICS_SQL})"
     ).fetchall():
         groups[(site, year)].append(t)
     rows = jobs.approx_hourly_temp_quantiles(spark, d).collect()
