@@ -21,10 +21,14 @@ SKETCH_BITS = 12
 NEAR = 0.08
 
 
+def _trimmed(line: Column) -> Column:
+    """A line without white space around it."""
+    return F.btrim(line, F.lit(" \t\n\v\f\r"))
+
+
 def _hashed(line: Column) -> Column:
-    """Hash of a line without white space around it; NULL for a blank line."""
-    inner = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    return F.when(F.length(inner) > 0, F.xxhash64(inner))
+    """Hash of a trimmed line; NULL for a blank line."""
+    return F.when(_trimmed(line) != "", F.xxhash64(_trimmed(line)))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> Data
         .join(broadcast_if_small(removed), "row_key", "left")
         .select(
             "doc_id",
-            F.size(F.filter(parts, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))).cast("long").alias("n_lines"),
+            F.size(F.filter(parts, lambda line: _trimmed(line) != "")).cast("long").alias("n_lines"),
             F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
             F.when(F.col("removed").isNull(), text_or_empty("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         )
