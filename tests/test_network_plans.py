@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from heatwatch.plans import heatwaves, logger_agreement, network_summary, season_revisions
+from heatwatch.plans import heatwaves, logger_agreement, network_summary, season_revisions, sensor_checks
 from tests.compare import assert_same, duck
 
 PLANS = [
@@ -14,6 +14,7 @@ PLANS = [
     (logger_agreement.logger_agreement, logger_agreement.LOGGER_AGREEMENT_SQL),
     (network_summary.network_annual_summary, network_summary.NETWORK_ANNUAL_SUMMARY_SQL),
     (season_revisions.season_close_revisions, season_revisions.SEASON_CLOSE_REVISIONS_SQL),
+    (sensor_checks.export_sensor_checks, sensor_checks.EXPORT_SENSOR_CHECKS_SQL),
 ]
 
 
