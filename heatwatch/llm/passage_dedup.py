@@ -137,6 +137,11 @@ def meeting_stretches(windows: DataFrame, shared: DataFrame) -> DataFrame:
     )
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Only the texts whose doc_id is in ``ids``, so that a later join moves no others."""
+    return texts.join(broadcast_if_small(ids), "doc_id", "left_semi")
+
+
 def _row_shingles(batch: pa.RecordBatch, name: str) -> Iterator[np.ndarray]:
     """Shingles of each row's text; neighbouring rows of one document are hashed once."""
     ids = batch[name].to_numpy()
@@ -194,7 +199,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 )
 
     mine = written(
-        texts.join(stretches, "doc_id").mapInArrow(
+        _texts_of(texts, stretches.select("doc_id")).join(stretches, "doc_id").mapInArrow(
             cut, "doc_id BIGINT, lead BIGINT, shift ARRAY<INT>, low ARRAY<INT>, grams ARRAY<ARRAY<INT>>"
         ),
         "stretch-shingles",
@@ -218,8 +223,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             names = ["doc_id", "first_doc_id", "low", "high"]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)], names)
 
+    leads = written(mine.select(F.col("lead").alias("doc_id")).distinct(), "passage-leads")
     spans = (
-        mine.join(texts.select(F.col("doc_id").alias("lead"), "text"), "lead")
+        mine.join(_texts_of(texts, leads).withColumnRenamed("doc_id", "lead"), "lead")
         .select("doc_id", "lead", "shift", "low", "grams", "text")
         .mapInArrow(compare, "doc_id BIGINT, first_doc_id BIGINT, low BIGINT, high BIGINT")
     )
