@@ -115,7 +115,10 @@ def meeting_stretches(windows: DataFrame, shared: DataFrame) -> DataFrame:
     shift that overlap are one stretch.
     """
     met = written(windows.join(broadcast_if_small(shared), "key"), "shared-windows")
-    first = met.where("doc_id = lead").groupBy("key").agg(F.min(F.struct("place", "low", "high")).alias("first"))
+    # Written, so that the join below reads two plain tables and a very common passage is split over tasks.
+    first = written(
+        met.where("doc_id = lead").groupBy("key").agg(F.min(F.struct("place", "low", "high")).alias("first")), "first-windows"
+    )
     shift = F.col("place") - F.col("first.place")
     low = F.greatest("low", F.col("first.low") + shift, F.col("place") - WIDTH + 1)
     high = F.least("high", F.col("first.high") + shift, F.col("place") + WIDTH - 1)
