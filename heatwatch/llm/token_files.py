@@ -79,7 +79,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each."""
-        apart = pc.replace_substring_regex(texts, r"(\pL)([.,*$%&#!]+)", r"\1 \2")
+        # ASCII letters only: normalizing can end others in a mark, which joins the punctuation.
+        apart = pc.replace_substring_regex(texts, r"([A-Za-z])([.,*$%&#!]+)", r"\1 \2")
         pieces = pc.ascii_split_whitespace(apart)
         words = pieces.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
