@@ -1,11 +1,11 @@
 """Quality rules whose cutoffs keep good documents with a stated certainty.
 
-Every document gets scores between 0 and 1 that are high in junk. For each
-stratum (language) a labelled holdout of good documents sets one cutoff per
-score: the lowest at which an exact binomial bound still limits the share of
-good documents rejected. The error probability is divided by the number of
-cutoffs set, and the permitted share by the number of scores, so all limits
-hold together.
+Every document gets scores between 0 and 1 that are high in junk, and the one
+that is furthest beyond its usual limit is its junk score. For each stratum
+(language) a labelled holdout of good documents sets one cutoff: the lowest junk
+score at which an exact binomial bound still limits the share of good documents
+rejected. The error probability is divided by the number of strata, so all
+limits hold together. One cutoff per stratum lets small holdouts set one.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ from pyspark.sql.window import Window
 from heatwatch.llm.common import split_words, text_or_empty, written
 from heatwatch.sources import read_table
 
-SCORES = ("symbol_share", "capital_share", "repeat_share", "dup_line_share")
-
 # Scores are compared in steps of one thousandth, so a stratum has few distinct cutoffs however large it is.
 STEPS = 1000
 
+# Each score and the steps beyond which web texts are usually junk: one symbol in ten words of five letters, and
+# 30% of capitals, repeated words or repeated lines. They only weigh the scores against each other.
+USUAL_LIMITS = {"symbol_share": 20, "capital_share": 300, "repeat_share": 300, "dup_line_share": 300}
+SCORES = tuple(USUAL_LIMITS)
+
 # Words in a window whose repetition counts, and the bounds of the base rules.
 REPEAT_WORDS = 8
 MIN_WORDS = 20
@@ -105,7 +108,10 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def with_scores(measures: DataFrame) -> DataFrame:
-    """Add the scores that cutoffs apply to, in whole steps; documents without words score 0."""
+    """Add the scores and junk_score, the greatest of them over its usual limit, in whole steps.
+
+    Documents without words score 0.
+    """
 
     def share(part: str, whole: str) -> Column:
         return F.coalesce(F.floor(F.try_divide(F.col(part) * STEPS, F.col(whole))), F.lit(0))
@@ -117,7 +123,7 @@ def with_scores(measures: DataFrame) -> DataFrame:
             "repeat_share": share("n_repeat_words", "n_words"),
             "dup_line_share": share("n_dup_lines", "n_lines"),
         }
-    )
+    ).withColumn("junk_score", F.greatest(*[F.floor(F.col(s) * STEPS / limit) for s, limit in USUAL_LIMITS.items()]))
 
 
 def allowed_rejections(n: Column, share: Column, error: Column) -> Column:
@@ -144,35 +150,31 @@ def allowed_rejections(n: Column, share: Column, error: Column) -> Column:
 
 
 def rejection_cutoffs(scored: DataFrame, labels: DataFrame, max_share: float, error: float) -> DataFrame:
-    """Cutoffs per stratum: lang, score, cutoff; documents scoring above the cutoff may be rejected.
+    """Cutoffs per stratum: lang, cutoff; documents with a junk_score above the cutoff may be rejected.
 
     ``labels`` gives doc_id and quality; rows with quality 1 form the holdout.
     Labels without a document, and NULL labels, count for nothing. A stratum
-    whose holdout is too small for the bound gets no cutoff. Cutoffs are
+    whose holdout is too small for the bound gets no cutoff: at a share of 2%
+    and an error of 5% over four strata, one of under 217 documents. Cutoffs are
     tried from the highest down and each is bounded on the same counts, so the
     lowest one that passes needs no further correction.
     """
     good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    holdout = scored.join(good, "doc_id", "left_semi").unpivot(["lang"], list(SCORES), "score", "value")
-    bins = holdout.groupBy("lang", "score", "value").agg(F.count(F.lit(1)).alias("n"))
-    group = Window.partitionBy("lang", "score")
+    holdout = scored.join(good, "doc_id", "left_semi")
+    bins = holdout.groupBy("lang", F.col("junk_score").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("lang")
     above = group.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
     # Every bin value is a cutoff that rejects the bins above it.
-    counted = bins.select(
-        "lang", "score", "value", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("rejected"), F.sum("n").over(group).alias("n")
-    )
-    tests = counted.select("lang", "score").distinct().agg(F.count(F.lit(1)).alias("tests"))
-    allowed = (
-        counted.select("lang", "score", "n")
-        .distinct()
-        .join(F.broadcast(tests))
-        .select("lang", "score", allowed_rejections(F.col("n"), F.lit(max_share / len(SCORES)), error / F.col("tests")).alias("allowed"))
+    counted = bins.select("lang", "value", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("rejected"), F.sum("n").over(group).alias("n"))
+    strata = counted.select("lang", "n").distinct()
+    tests = strata.agg(F.count(F.lit(1)).alias("tests"))
+    limits = strata.join(F.broadcast(tests)).select(
+        F.col("lang").alias("_lang"), allowed_rejections(F.col("n"), F.lit(max_share), error / F.col("tests")).alias("allowed")
     )
-    limits = allowed.withColumnsRenamed({"lang": "_lang", "score": "_score"})
     return (
-        counted.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("score") == F.col("_score")))
+        counted.join(limits, F.col("lang").eqNullSafe(F.col("_lang")))
         .where(F.col("rejected") <= F.col("allowed"))
-        .groupBy("lang", "score")
+        .groupBy("lang")
         .agg(F.min("value").alias("cutoff"))
     )
 
@@ -183,22 +185,14 @@ def judge_quality(
     """One row per document: doc_id, row_key, lang, its counts and scores, base_failed and kept.
 
     At most ``max_share`` of a stratum's good documents are rejected by the
-    cutoffs, with probability 1 - ``error`` for all strata together. The base
+    cutoff, with probability 1 - ``error`` for all strata together. The base
     rules reject texts of under twenty words and texts of which over 30% of
     the words stand in repeated windows. A NULL lang is a stratum of its own;
     repeated rows are judged alike.
     """
     scored = written(with_scores(text_measures(docs)), "quality-scores")
-    cutoffs = (
-        rejection_cutoffs(scored, labels, max_share, error)
-        .groupBy(F.col("lang").alias("_lang"))
-        .pivot("score", list(SCORES))
-        .agg(F.min("cutoff"))
-        .withColumnsRenamed({s: f"max_{s}" for s in SCORES})
-    )
-    beyond = F.lit(False)
-    for score in SCORES:
-        beyond = beyond | F.coalesce(F.col(score) > F.col(f"max_{score}"), F.lit(False))
+    cutoffs = rejection_cutoffs(scored, labels, max_share, error).withColumnRenamed("lang", "_lang")
+    beyond = F.coalesce(F.col("junk_score") > F.col("cutoff"), F.lit(False))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
