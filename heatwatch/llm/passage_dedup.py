@@ -4,7 +4,10 @@ A text is a sequence of hashed five-word shingles. For one hash function, all
 long subsequences whose smallest hash is at the same place form a compact
 window; a Cartesian tree over the hashes gives every window of a text at once.
 Equal minima bring the windows of different texts together. Stretches where the
-windows of enough hash functions meet are then compared shingle by shingle.
+windows of enough hash functions meet are then compared shingle by shingle with
+the first document only. Where a third document has the same minimum, that first
+one may hold just a part of the passage; there all runs of fifty words are
+matched by their own hashes, which finds equal passages in any two documents.
 """
 
 from __future__ import annotations
@@ -106,15 +109,14 @@ def alike(mine: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     return parts
 
 
-def meeting_stretches(windows: DataFrame, shared: DataFrame) -> DataFrame:
-    """Where windows of a document meet those of the first document with the same key.
+def meeting_stretches(met: DataFrame) -> DataFrame:
+    """Where windows of a document meet those of the first document with the same key (lead).
 
     One row per stretch: doc_id, lead (the first document), shift (places that
     the stretch is further on than in the lead), low and high. Two windows meet
     where both hold the same places, at least a passage long. Meetings with one
     shift that overlap are one stretch.
     """
-    met = written(windows.join(broadcast_if_small(shared), "key"), "shared-windows")
     # Written, so that the join below reads two plain tables and a very common passage is split over tasks.
     first = written(
         met.where("doc_id = lead").groupBy("key").agg(F.min(F.struct("place", "low", "high")).alias("first")), "first-windows"
@@ -156,26 +158,104 @@ def _row_shingles(batch: pa.RecordBatch, name: str) -> Iterator[np.ndarray]:
             yield grams
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Overlapping spans of a document as one passage: doc_id, first_word, end, first_doc_id."""
+    # A new passage begins beyond all ends before.
+    order = Window.partitionBy("doc_id").orderBy("low", "high")
+    ended = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce((F.col("low") > F.col("ended")).cast("int"), F.lit(1))
+    return (
+        spans.distinct()
+        .withColumn("ended", ended)
+        .withColumn("passage", F.sum(begins).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "passage")
+        .agg(F.min("low").alias("first_word"), F.max("high").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
+        .drop("passage")
+    )
+
+
+def run_hashes(grams: np.ndarray) -> np.ndarray:
+    """A hash of every run of ``WIDTH`` shingles, in order; equal runs have equal hashes."""
+
+    def both(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return mix(mix(a) + b)
+
+    return _sliding(both, grams, WIDTH) if len(grams) >= WIDTH else grams[:0]
+
+
+def equal_runs(texts: DataFrame, met: DataFrame, found: DataFrame) -> DataFrame:
+    """Runs of fifty words that equal one of an earlier document: doc_id, first_doc_id, low, high.
+
+    ``found`` holds the passages known by now. A minimum counts if three
+    windows or more have it and one of them is not inside a known passage. Two
+    equal runs have the same minimum, so one hash function brings all of them
+    here, and each run belongs to one window.
+    """
+    near = met.where("hash_no = 0 AND n_windows > 2").select(
+        "key",
+        "doc_id",
+        "lead",
+        F.greatest("low", F.col("place") - WIDTH + 1).alias("low"),
+        F.least("high", F.col("place") + WIDTH - 1).alias("high"),
+    )
+    known = found.select(F.col("doc_id").alias("_doc_id"), "first_word", "end")
+    inside = (F.col("doc_id") == F.col("_doc_id")) & (F.col("first_word") <= F.col("low")) & (F.col("end") >= F.col("high") + SHINGLE)
+    open_keys = written(near.where("doc_id != lead").join(known, inside, "left_anti").select("key").distinct(), "open-minima")
+    places = written(
+        near.join(broadcast_if_small(open_keys), "key", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs")),
+        "open-windows",
+    )
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[c].to_pylist() for c in ("doc_id", "lows", "highs")]
+            for doc_id, lows, highs, words in zip(*columns, word_hashes(batch["text"]), strict=True):
+                hashes = run_hashes(shingles(words, SHINGLE))
+                wanted = np.zeros(len(hashes), bool)
+                for low, high in zip(lows, highs, strict=True):
+                    wanted[low : high - WIDTH + 2] = True
+                at = np.flatnonzero(wanted)
+                yield pa.RecordBatch.from_pydict(
+                    {"run": pa.array(hashes[at].view(np.int64)), "doc_id": pa.array(np.full(len(at), doc_id, np.int64)), "low": pa.array(at)}
+                )
+
+    each = written(
+        _texts_of(texts, places.select("doc_id")).join(places, "doc_id").mapInArrow(runs, "run BIGINT, doc_id BIGINT, low BIGINT"), "runs"
+    )
+    firsts = written(
+        each.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last").drop("last"),
+        "first-runs",
+    )
+    repeats = each.join(broadcast_if_small(firsts), "run").where("doc_id != first_doc_id")
+    return repeats.select("doc_id", "first_doc_id", "low", (F.col("low") + MIN_WORDS).alias("high"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per repeated passage: doc_id, first_word, n_words, first_doc_id.
 
     ``first_doc_id`` is the smallest doc_id found with the passage; its own
-    copy is the one to keep and has no row. Passages of fifty words or more are
-    found, and nearly equal ones when enough of their shingles agree. One is
-    missed if the shingles with its smallest hashes also stand, by chance, in a
-    still earlier document: about one in two hundred in texts of few words. Words are counted from 0. Texts that
+    copy is the one to keep and has no row. Equal passages of fifty words or
+    more are always found, and nearly equal ones when enough of their shingles
+    agree. A nearly equal one is missed if the shingles with its smallest hashes
+    also stand in a still earlier document. Words are counted from 0. Texts that
     are NULL or shorter have no passages. Rows with a NULL doc_id are left
     out, and rows that share a doc_id are one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     windows = written(text_windows(texts), "compact-windows")
     shared = written(
-        windows.groupBy("key").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last").select("key", "lead"),
+        windows.groupBy("key")
+        .agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n_windows"))
+        .where("lead < last")
+        .drop("last"),
         "shared-minima",
     )
+    met = written(windows.join(broadcast_if_small(shared), "key"), "shared-windows")
     # A document's stretches go together, so its text is joined once.
     stretches = written(
-        meeting_stretches(windows, shared)
+        meeting_stretches(met)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("lead", "shift", "low", "high")).alias("stretches")),
         "meeting-stretches",
@@ -232,17 +312,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .select("doc_id", "lead", "shift", "low", "grams", "text")
         .mapInArrow(compare, "doc_id BIGINT, first_doc_id BIGINT, low BIGINT, high BIGINT")
     )
-    # Overlapping spans of a document are one passage: a new one begins beyond all ends before.
-    order = Window.partitionBy("doc_id").orderBy("low", "high")
-    ended = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce((F.col("low") > F.col("ended")).cast("int"), F.lit(1))
-    return (
-        spans.distinct()
-        .withColumn("ended", ended)
-        .withColumn("passage", F.sum(begins).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "passage")
-        .agg(F.min("low").alias("first_word"), F.max("high").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
-        .select("doc_id", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "first_doc_id")
+    found = written(_merged(spans), "similar-passages")
+    known = found.select("doc_id", "first_doc_id", F.col("first_word").alias("low"), F.col("end").alias("high"))
+    return _merged(known.unionByName(equal_runs(texts, met, found))).select(
+        "doc_id", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "first_doc_id"
     )
 
 

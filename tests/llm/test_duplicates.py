@@ -90,6 +90,16 @@ def test_shared_passages_are_found_and_others_left(spark):
         assert abs(found.first_word - start) <= 5 and abs(found.first_word + found.n_words - start - 80) <= 5
 
 
+def test_earlier_partial_quotes_hide_no_passage(spark):
+    texts = []
+    for family in range(40):
+        passage = prose(family, 50).split(" ")
+        texts.append(prose(100 + family, 40) + " ".join(passage[:42]) + " " + prose(200 + family, 40))
+        texts += [prose(300 + copy + family, 40) + " ".join(passage) + prose(500 + copy + family, 40) for copy in (0, 100)]
+    got = {r.doc_id: r.first_doc_id for r in repeated_passages(documents(spark, texts)).collect()}
+    assert {i for i in range(2, 120, 3)} <= set(got)
+
+
 def test_lines_on_many_sites_go(spark):
     rows = [(i, f"Menu | Home\nown line {i}\n\n  shared by three {i % 10} \n", f"site{i % 12}") for i in range(36)]
     rows += [(99, None, "site0"), (100, "Menu | Home", None), (100, "Menu | Home", None), (101, "", "site1")]
