@@ -5,7 +5,7 @@ the packed ids, and for every document its id and where its tokens end. An id
 takes the fewest bits that the vocabulary needs, so the place of any token
 follows from its number and a block unpacks in one numpy step. The blocks are
 stored as Parquet rows: Spark commits the files as a whole, lost tasks are
-repeated, and a reader skips blocks by their document range.
+repeated, and Spark skips blocks by the document range in their columns.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ END_ID = 2
 # Tokens after which a block is closed; a longer document is a block of its own.
 BLOCK_TOKENS = 1 << 18
 
-# Characters encoded at once, and words whose ids a worker remembers (about 100 MB).
+# Bytes of text encoded at once, and words whose ids a worker remembers (about 100 MB).
 _BATCH_CHARS = 1 << 23
 _KNOWN_WORDS = 500_000
 
@@ -109,13 +109,13 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def _in_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with a bounded number of characters, or one text."""
+def in_slices(batch: pa.RecordBatch, most: int = _BATCH_CHARS) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts have ``most`` bytes together at most, or a single text."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
     start = 0
     while start < len(size):
         before = size[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(size, before + _BATCH_CHARS, "right")))
+        end = max(start + 1, int(np.searchsorted(size, before + most, "right")))
         yield batch.slice(start, end - start)
         start = end
 
@@ -144,7 +144,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema, strict=True)], schema=schema)
 
         for batch in batches:
-            for piece in _in_slices(batch):
+            for piece in in_slices(batch):
                 ids, counts = encoder.encode(pc.fill_null(piece["text"], ""))
                 ends = np.cumsum(counts)
                 for doc, start, end in zip(piece["doc_id"].to_pylist(), ends - counts, ends, strict=True):
