@@ -10,6 +10,8 @@ same table, so a retried step cannot double-count.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +79,8 @@ def upsert_points(spark: SparkSession, batch: DataFrame, table: str) -> None:
     The table holds one row per (record_name, date_time) in folders by the
     observation's year and month and a bucket of records. Only folders that
     the batch touches are read (partition pruning through the semi-join) and
-    rewritten, each by one task, so files follow the touched folders.
+    rewritten. Small folders are written by one task each; adaptive execution
+    splits large ones over several.
     """
     incoming = _with_folders(batch.where(F.col("date_time").isNotNull()))
     cols = ["record_name", "date_time", "value", "ingested_at"]
@@ -89,7 +92,7 @@ def upsert_points(spark: SparkSession, batch: DataFrame, table: str) -> None:
         merged = incoming.select(*cols)
     shared_dir(spark)
     current = _with_folders(current_points(merged, keep_invalid=True)).checkpoint()
-    overwrite_partitions(current.repartition(*_FOLDERS), table, _FOLDERS)
+    overwrite_partitions(current.hint("rebalance", *_FOLDERS), table, _FOLDERS)
 
 
 def merge_point_batches(spark: SparkSession, points: DataFrame, out_dir: str) -> DataFrame:
@@ -106,7 +109,9 @@ def merge_point_batches(spark: SparkSession, points: DataFrame, out_dir: str) ->
     ).first()
     if bounds is not None and bounds["lo"] is not None:
         for year in range(bounds["lo"], bounds["hi"] + 1):
-            upsert_points(spark, points.where(F.year("ingested_at") == year), table)
+            # A range of arrival times reaches the scan, where a sorted table skips all other files.
+            arrived = F.col("ingested_at").between(F.lit(dt.datetime(year, 1, 1)), F.lit(dt.datetime(year, 12, 31, 23, 59, 59, 999999)))
+            upsert_points(spark, points.where(arrived), table)
     if not path_exists(spark, table):
         return spark.createDataFrame(
             [], "record_name STRING, date_time TIMESTAMP_NTZ, value DOUBLE, ingested_at TIMESTAMP_NTZ"
@@ -149,22 +154,22 @@ def touched_site_years(
     )
 
 
-def _versions(spark: SparkSession, table: str) -> list[str]:
+def table_versions(spark: SparkSession, table: str) -> list[str]:
     """Complete versions of a versioned table, oldest first; an interrupted write leaves none."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version-*/_SUCCESS")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
     return sorted(str(status.getPath().getParent()) for status in found)
 
 
-def _write_version(df: DataFrame, table: str) -> None:
+def write_version(df: DataFrame, table: str) -> None:
     """Write ``df`` as the next version of ``table``; readers see it once it is complete."""
-    n = len(_versions(df.sparkSession, table)) + 1
+    n = len(table_versions(df.sparkSession, table)) + 1
     df.write.mode("overwrite").parquet(f"{table}/version-{n:06d}")
 
 
 def build_annual(spark: SparkSession, points: DataFrame, records: DataFrame, table: str) -> None:
     """Write the annual table of ``points`` from scratch."""
-    _write_version(annual_core(current_readings(points, records)), table)
+    write_version(annual_core(current_readings(points, records)), table)
 
 
 def apply_arrivals(
@@ -177,8 +182,8 @@ def apply_arrivals(
     """Recompute the site-years that ``arrivals`` touch and upsert them into ``table``.
 
     ``all_points`` holds every point now known (earlier loads and the
-    arrivals). Only points of touched site-years are re-read and recomputed;
-    stored rows of untouched site-years are kept, and a site-year that lost
+    arrivals). They are scanned once, and only those of touched site-years are
+    moved and recomputed; stored rows of untouched site-years are kept, and a site-year that lost
     all its readings disappears. The annual table holds one row per
     site-year; the merged table is written whole as a new version, and the one
     before stays readable until it is complete.
@@ -191,12 +196,12 @@ def apply_arrivals(
         .drop("site", "Year")
     )
     fresh = annual_core(current_readings(affected, records))
-    kept = spark.read.parquet(_versions(spark, table)[-1]).join(touched, ["site", "Year"], "left_anti")
-    _write_version(kept.unionByName(fresh), table)
+    kept = spark.read.parquet(table_versions(spark, table)[-1]).join(touched, ["site", "Year"], "left_anti")
+    write_version(kept.unionByName(fresh), table)
 
 
 def read_annual(spark: SparkSession, table: str) -> DataFrame:
     """The stored annual table in its column order."""
-    return spark.read.parquet(_versions(spark, table)[-1]).select(
+    return spark.read.parquet(table_versions(spark, table)[-1]).select(
         "site", F.col("Year").cast("long").alias("Year"), "Total_HDH", "Number_warming_events", "n_days"
     )

@@ -53,9 +53,10 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists in its file system."""
+    """Whether ``path``, which may be a pattern, exists in its file system."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.exists(found) or files.globStatus(found))
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:

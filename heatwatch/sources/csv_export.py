@@ -8,6 +8,7 @@ Files with the same header form one layout and are read together by it.
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ REQUIRED = ("timestamp", "value")
 _ADDED = ("file_name", "site", "date_time")
 
 
+# Files whose first lines are read at the same time.
+_OPEN_FILES = 32
+
+
 def column_names(header: str) -> list[str]:
     """Distinct column names for a header line; unnamed and repeated columns are numbered."""
     names, taken = [], {name: 1 for name in _ADDED}
@@ -31,32 +36,40 @@ def column_names(header: str) -> list[str]:
     return names
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, read without the rest of the file; empty if there is none."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
 def export_layouts(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
     """Header lines of the export files under ``path``, each with its files.
 
-    The driver holds one name per file, as Spark's own file listing does.
+    Files are listed without their content, and each is opened for its first
+    line only, many at a time. The driver holds one name per file, as Spark's own
+    file listing does.
     """
-    first = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    headers = (
-        spark.read.text(path)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("value", F.col("_metadata.file_path").alias("file"), first.alias("at"))
-        .groupBy("file")
-        .agg(F.min_by("value", "at").alias("header"))
-    )
-    layouts: dict[str, list[str]] = {}
-    for row in headers.orderBy("file").toLocalIterator():
-        layouts.setdefault(row.header, []).append(row.file)
+    files = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_path").alias("file")).orderBy("file").collect()
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        headers = pool.map(lambda f: first_line(spark, f.path), files)
+        layouts: dict[str, list[str]] = {}
+        for row, header in zip(files, headers, strict=True):
+            layouts.setdefault(header, []).append(row.file)
     return layouts
 
 
-def read_export_csv(spark: SparkSession, path: str | list[str], site: str | None = None) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str | list[str], site: str | DataFrame | None = None) -> DataFrame:
     """All export files under ``path``: their columns as text, the decoded file name and the site.
 
     Columns are bound by name, and those a file lacks are NULL. Lines with too
-    few fields end in NULLs. ``site`` names the site of all files; without it,
-    the file name does. A file whose header lacks ``timestamp`` or ``value``
-    raises a ValueError.
+    few fields end in NULLs. ``site`` names the site of all files, or is a table
+    (file_name, site) that names each file's; without it, the file name does.
+    A file whose header lacks ``timestamp`` or ``value`` raises a ValueError.
     """
     layouts = export_layouts(spark, path) if path else {}
     tables = []
@@ -78,6 +91,8 @@ def read_export_csv(spark: SparkSession, path: str | list[str], site: str | None
     exports = tables[0]
     for table in tables[1:]:
         exports = exports.unionByName(table, allowMissingColumns=True)
+    if isinstance(site, DataFrame):
+        return exports.join(site.select("file_name", "site"), "file_name", "left")
     return exports.withColumn("site", F.lit(site) if site is not None else site_from_file_name(F.col("file_name")))
 
 
