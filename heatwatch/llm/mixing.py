@@ -1,10 +1,11 @@
 """Mixing sources to target weights.
 
 The texts of each source, in doc_id order, form one stream of words that is cut
-into blocks of fixed length. A mix is a row of output shards. Each shard draws
-how many of its slots every source fills; the slots of a source then walk
-through pseudorandom permutations of its blocks, a new one for each pass, and
-are joined with the blocks by index.
+into blocks of fixed length. A mix is a row of output shards, whose slots are
+dealt out to the sources at random: the counts in a shard are a multinomial
+draw, given that all shards together use every source as planned. The slots of a
+source then walk through pseudorandom permutations of its blocks, a new one for
+each pass, and are joined with the blocks by index.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from heatwatch.sources import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Words of a block. Short blocks bring small sources close to their targets.
+# Words of a block.
 BLOCK_WORDS = 256
 
 # Slots of an output shard.
@@ -36,9 +37,6 @@ MAX_REPEATS = 3
 # Weights of the stored sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
 
-# Above this many slots numpy cannot draw without replacement; shares are then exact instead.
-_MOST_DRAWN = 10**9 - 1
-
 
 def lay_out(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, row_key, source, size and start (its first word in the source's stream).
@@ -119,64 +117,44 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def shard_counts(slots: np.ndarray, shard: int, shard_slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many slots of ``shard`` each source fills, and how many it fills in all shards before.
-
-    Counts are multinomial draws for each shard, given that all shards together
-    use each source exactly as often as planned. They are drawn by halving the
-    row of shards, so every shard finds its own without the others.
-    """
-    total = int(slots.sum())
-    low, high, before = 0, -(-total // shard_slots), np.zeros_like(slots)
-    while high - low > 1:
-        middle = (low + high) // 2
-        n = (middle - low) * shard_slots
-        if slots.sum() > _MOST_DRAWN:
-            upto = np.cumsum(slots) * (n / slots.sum())
-            left = np.minimum(np.diff(np.rint(upto).astype(np.int64), prepend=0), slots)
-        else:
-            left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(slots, n, method="marginals")
-        if shard < middle:
-            high, slots = middle, left
-        else:
-            low, slots, before = middle, slots - left, before + left
-    return slots, before
-
-
 def mixed_blocks(
     laid: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 0
 ) -> DataFrame:
     """The mix, one row for each piece of a document in a slot: shard, slot, doc_id, row_key, start, first_word, n_words.
 
-    Reruns give the same mix. A source's last block may be shorter. A block is
+    Reruns give the same mix, and each source gives as many words as its target
+    says. In the last of its slots it gives the first part of a block. A block is
     used as often as any other of its source, or once more. The plan of the
     mix, one row per source, is the only thing the driver reads.
     """
     plan = targets.where("source_size > 0").orderBy("number").collect()
-    n_blocks = np.array([-(-r.source_size // block_words) for r in plan], np.int64)
-    slots = np.array([round(n * r.target / r.source_size) for n, r in zip(n_blocks.tolist(), plan, strict=True)], np.int64)
-    numbers = [r.number for r in plan]
+    numbers = np.array([r.number for r in plan], np.int64)
+    sizes = np.array([r.source_size for r in plan], np.int64)
+    words = np.array([round(r.target) for r in plan], np.int64)
+    whole, passes, rest = sizes // block_words, words // np.maximum(sizes, 1), words % np.maximum(sizes, 1)
+    n_blocks = -(-sizes // block_words)
+    upto = np.cumsum(passes * n_blocks - (-rest // block_words))
+    total = int(upto[-1]) if len(plan) else 0
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard in batch["id"]:
-                counts, before = shard_counts(slots, int(shard), shard_slots, seed)
-                places = np.random.default_rng([seed, int(shard)]).permutation(int(counts.sum()))
-                done = 0
-                for i in np.flatnonzero(counts):
-                    at = np.arange(before[i], before[i] + counts[i])
-                    blocks = np.empty_like(at)
-                    for turn in np.unique(at // n_blocks[i]):
-                        here = at // n_blocks[i] == turn
-                        key = (seed * 1_000_003 + numbers[i]) * 1_000_003 + int(turn)
-                        blocks[here] = permuted(at[here] % n_blocks[i], int(n_blocks[i]), key)
-                    yield pd.DataFrame(
-                        {"shard": shard, "slot": places[done : done + len(at)], "number": numbers[i], "block": blocks}
-                    )
-                    done += len(at)
-
-    shards = laid.sparkSession.range(-(-int(slots.sum()) // shard_slots) if len(slots) else 0)
-    drawn = shards.mapInPandas(draw, "shard BIGINT, slot BIGINT, number INT, block BIGINT")
+                slot = np.arange(min(shard_slots, total - shard * shard_slots))
+                dealt = permuted(slot + shard * shard_slots, total, seed * 1_000_003 - 1)
+                source = np.searchsorted(upto, dealt, "right")
+                for i in np.unique(source):
+                    mine = source == i
+                    turn, at = np.divmod(dealt[mine] - (upto[i - 1] if i else 0), n_blocks[i])
+                    # A shorter last block ends every pass.
+                    block = at.copy()
+                    for t in np.unique(turn):
+                        here = (turn == t) & (at < whole[i])
+                        block[here] = permuted(at[here], int(whole[i]), (seed * 1_000_003 + int(numbers[i])) * 1_000_003 + int(t))
+                    most = np.where(turn == passes[i], np.minimum(rest[i] - at * block_words, block_words), block_words)
+                    yield pd.DataFrame({"shard": shard, "slot": slot[mine], "number": numbers[i], "block": block, "most": most})
+
+    shards = laid.sparkSession.range(-(-total // shard_slots))
+    drawn = shards.mapInPandas(draw, "shard BIGINT, slot BIGINT, number INT, block BIGINT, most INT")
     named = targets.select("number", F.col("source").alias("_source"))
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     last = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
@@ -191,19 +169,31 @@ def mixed_blocks(
                 )
             ),
         )
-        .select("number", "block", "doc_id", "row_key", "start", (first - F.col("start")).alias("first_word"), (last - first).alias("n_words"))
+        .select(
+            "number",
+            "block",
+            "doc_id",
+            "row_key",
+            "start",
+            (first - F.col("start")).alias("first_word"),
+            (last - first).alias("n_words"),
+            (first - F.col("block") * block_words).alias("place"),
+        )
     )
-    return drawn.join(pieces, ["number", "block"]).drop("number", "block")
+    used = drawn.join(pieces, ["number", "block"]).withColumn("n_words", F.least("n_words", F.col("most") - F.col("place")))
+    return used.where("n_words > 0").select("shard", "slot", "doc_id", "row_key", "start", "first_word", "n_words")
 
 
 def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mix as texts, with the columns of ``docs``: one row for each use of a piece of a document.
 
     ``text`` is cut from the original, white space between its words included,
-    and ``n_chars`` is its length. Rows equal in doc_id and text count once.
+    and ``n_chars``, where there is such a column, is its length. Rows equal in
+    doc_id and text count once. Documents without words are in no mix.
     """
-    once = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).dropDuplicates(["row_key"])
-    laid = written(lay_out(once), "mix-layout")
+    key = F.xxhash64("doc_id", "text")
+    once = docs.select(F.struct("*").alias("row"), key.alias("row_key")).dropDuplicates(["row_key"])
+    laid = written(lay_out(once.select("row.*")), "mix-layout")
     uses = (
         mixed_blocks(laid, source_targets(laid, weights, max_repeats))
         .groupBy("row_key")
@@ -211,15 +201,17 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     )
     word = re.compile(WORD)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                spans = [m.span() for m in word.finditer(row.text)]
-                parts = [row.text[spans[u["first_word"]][0] : spans[u["first_word"] + u["n_words"] - 1][1]] for u in row.uses]
-                yield pd.DataFrame({"doc_id": row.doc_id, "text": parts, "lang": row.lang, "source": row.source, "n_chars": [len(p) for p in parts]})
+    @F.pandas_udf("array<string>")
+    def pieces(texts: pd.Series, firsts: pd.Series, counts: pd.Series) -> pd.Series:
+        def cut(text: str, first: np.ndarray, n: np.ndarray) -> list[str]:
+            spans = [m.span() for m in word.finditer(text)]
+            return [text[spans[a][0] : spans[a + k - 1][1]] for a, k in zip(first, n, strict=True)]
+
+        return pd.Series([cut(*row) for row in zip(texts, firsts, counts, strict=True)], dtype=object)
 
-    chosen = once.select("doc_id", "text", "lang", "source", "row_key").join(uses, "row_key").drop("row_key")
-    return chosen.mapInPandas(cut, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT")
+    cut = once.join(uses, "row_key").select("row", F.explode(pieces("row.text", "uses.first_word", "uses.n_words")).alias("piece"))
+    new = {"text": F.col("piece"), "n_chars": F.char_length("piece").cast("long")}
+    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

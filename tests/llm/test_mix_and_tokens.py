@@ -9,21 +9,43 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from heatwatch.llm.mixing import lay_out, mixed_blocks, mixed_texts, permuted, shard_counts, source_targets
+from heatwatch.llm.mixing import lay_out, mixed_blocks, mixed_texts, permuted, source_targets
 from heatwatch.llm.token_files import pack, read_token_files, tokenizer_json, unpack, write_token_files
 from tests.llm.rows import ODD, documents, prose, words
 
 
-def test_permutations_and_shards_use_every_slot_once():
+def test_permutations_use_every_place_once():
     for n in (1, 2, 3, 1000):
         assert sorted(permuted(np.arange(n), n, 9)) == list(range(n))
-    slots = np.array([500, 0, 37, 4000])
-    at = np.zeros(4, np.int64)
-    for shard in range(-(-4537 // 100)):
-        counts, before = shard_counts(slots, shard, 100, seed=3)
-        assert (before == at).all() and counts.sum() == min(100, 4537 - shard * 100)
-        at += counts
-    assert (at == slots).all()
+
+
+def water_filled(sizes, weights, repeats):
+    """Targets found one stop at a time: a source above its limit is stopped, and the others share the rest again."""
+    free, targets = dict(sizes), {}
+    while True:
+        left, shares = sum(sizes.values()) - sum(targets.values()), sum(weights[s] for s in free)
+        over = {s: repeats * n for s, n in free.items() if left * weights[s] / shares > repeats * n}
+        if not over:
+            return targets | {s: left * weights[s] / shares for s in free}
+        targets |= over
+        free = {s: n for s, n in free.items() if s not in over}
+
+
+@pytest.mark.parametrize("sizes", [[200, 200, 200], [900, 900, 900], [3000, 10, 7, 1, 40, 9000], [1, 1], [5]])
+def test_words_taken_equal_the_targets(spark, sizes):
+    """Small sources, several of them stopped at three times their size."""
+    rows = [(i * 100 + j, prose(i + j, n // 3 if j else n - 2 * (n // 3)), f"s{i}") for i, n in enumerate(sizes) for j in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING")
+    laid = lay_out(docs).cache()
+    want = water_filled({f"s{i}": n for i, n in enumerate(sizes)}, {f"s{i}": (5, 2, 1)[i % 3] for i in range(len(sizes))}, 3)
+    targets = source_targets(laid)
+    assert {r.source: r.target for r in targets.collect()} == pytest.approx(want)
+    source, size, taken, used = {r[0]: r[2] for r in rows}, {r[0]: len(words(r[1])) for r in rows}, Counter(), Counter()
+    for r in mixed_blocks(laid, targets, shard_slots=4).collect():
+        taken[source[r.doc_id]] += r.n_words
+        used[r.doc_id] += r.n_words
+    assert all(abs(taken[s] - target) <= 0.5 for s, target in want.items())
+    assert all(n <= 3 * size[doc] for doc, n in used.items())
 
 
 def test_mix_meets_its_targets(spark):
@@ -43,7 +65,7 @@ def test_mix_meets_its_targets(spark):
         taken[p[2]] += p[-1]
     assert all(n <= 3 * size[doc] for doc, n in taken.items())
     for name, r in targets.items():
-        assert abs(sum(n for doc, n in taken.items() if source[doc] == name) - r.target) <= 64
+        assert abs(sum(n for doc, n in taken.items() if source[doc] == name) - r.target) <= 0.5
 
 
 def test_mixed_texts_are_pieces_of_the_documents(spark):
@@ -52,6 +74,7 @@ def test_mixed_texts_are_pieces_of_the_documents(spark):
     rows = mixed_texts(docs).collect()
     assert rows and all(r.text in texts[r.doc_id] and r.n_chars == len(r.text) for r in rows)
     assert abs(sum(len(words(r.text)) for r in rows) - sum(len(words(t)) for t in texts)) < 800
+    assert mixed_texts(docs).columns == docs.columns and {r.row_key for r in rows} == {"x"}
     assert mixed_texts(docs.limit(0)).count() == 0
 
 
