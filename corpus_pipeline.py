@@ -3,6 +3,10 @@
 ``STAGES`` lists the steps. Each takes a session, the documents that the step
 before kept and the folder of the stored tables. ``run`` writes the result of
 every step below the shared folder, so a lost executor repeats one step.
+
+All steps keep the columns of their input, whatever their names. NULL and empty
+texts fail the quality rules. Repeated rows are judged alike, and an empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -20,9 +24,9 @@ from heatwatch.sources import read_table
 
 
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the rows whose key is in ``rejected`` (row_key)."""
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(broadcast_if_small(written(rejected.distinct(), name)), "row_key", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose key, made of doc_id and text, is in ``rejected`` (row_key)."""
+    keys = broadcast_if_small(written(rejected.distinct(), name))
+    return docs.join(keys, F.xxhash64(docs["doc_id"], docs["text"]) == keys["row_key"], "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +36,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
-    copies = join_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(written(copies, "copies")), "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest doc_id of each group of near duplicates.
+
+    Texts that share a doc_id are told apart. Rows equal in doc_id and text are
+    one document and share its fate.
+    """
+    keys = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    groups = written(join_documents(keys.select(F.col("row_key").alias("doc_id"), "text")), "groups")
+    # Only groups of several texts go on; most have one.
+    linked = groups.where("doc_id != component_id")
+    members = linked.select("component_id", F.col("doc_id").alias("row_key")).union(linked.select("component_id", "component_id")).distinct()
+    members = written(members.join(keys.drop("text").distinct(), "row_key"), "group-members")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return _without(docs, members.select("row_key").subtract(kept.select("first.row_key")), "copies")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
