@@ -5,17 +5,22 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from heatwatch.llm import token_alignment
-from heatwatch.llm.token_alignment import BYTE_LEVEL_FILE, aligned_groups, alignment_report, linked_pairs, piece_model, with_counts
+from heatwatch.llm.token_alignment import BYTE_RANKS_FILE, PIECE_FILE, WordAligner, aligned_groups, aligned_links, alignment_report, linked_pairs, tokenizer_file, with_counts
 from heatwatch.llm.token_files import tokenizer_json
 from tests.llm.rows import ODD, documents, prose
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 
+# The same vocabulary as the ranks, for the library that the expected tokens come from.
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+
 TEXTS = [
     *ODD,
     "It's naïve… 北京 🙂 é, ﬁne",
@@ -35,7 +40,7 @@ def tokens(text):
     from tokenizers import Tokenizer
     from tokenizers.pre_tokenizers import ByteLevel
 
-    a, b = Tokenizer.from_str(tokenizer_json(name=BYTE_LEVEL_FILE)), SentencePieceProcessor(model_proto=piece_model())
+    a, b = Tokenizer.from_str(tokenizer_json(name=BYTE_LEVEL_FILE)), SentencePieceProcessor(model_proto=tokenizer_file(PIECE_FILE))
     a.encode_special_tokens = True
     names = {ByteLevel(add_prefix_space=False).pre_tokenize_str(chr(c))[0][0]: chr(c).encode() for c in range(128)}
     # Two-byte characters show the names of all other bytes.
@@ -85,17 +90,39 @@ def expected(texts):
 
 
 def test_report_equals_a_plain_reading(spark):
-    groups = aligned_groups(documents(spark, TEXTS), tokenizer_json(name=BYTE_LEVEL_FILE), piece_model())
-    rows = sorted(map(tuple, alignment_report(groups).collect()))
+    files = tokenizer_file(BYTE_RANKS_FILE), tokenizer_file(PIECE_FILE)
+    links = aligned_links(documents(spark, TEXTS), *files)
+    rows = sorted(map(tuple, alignment_report(links).collect()))
     assert rows == expected(TEXTS)
     assert sum(r[3] > 0 for r in rows) >= 9 and rows[9][3] == 0
-    assert alignment_report(groups.limit(0)).count() == 0
+    assert alignment_report(links.limit(0)).count() == 0
+    for r in aligned_groups(documents(spark, TEXTS), *files).collect():
+        shown = ";".join(",".join(map(str, g.a)) + "|" + ",".join(map(str, g.b)) for g in r.groups)
+        assert r.groups_sha256 == (hashlib.sha256(shown.encode()).hexdigest() if shown else "") == rows[r.doc_id][-1]
 
 
 def test_rare_pairs_get_the_same_counts(spark, monkeypatch):
-    links = spark.createDataFrame([(i, i % 7 * (i % 3), i % 5) for i in range(900)], "row BIGINT, a INT, b INT")
+    links = spark.createDataFrame([(i, (i % 7 * (i % 3) << 32) + i % 5) for i in range(900)], "row BIGINT, link BIGINT")
     pairs = linked_pairs(links)
-    want = sorted(map(tuple, with_counts(links, pairs).select("row", "a", "b", "n", "best").collect()))
+    want = sorted(map(tuple, with_counts(links, pairs).select("row", "link", "n", "best").collect()))
     monkeypatch.setattr(token_alignment, "_COMMON_PAIRS", 20)
-    assert sorted(map(tuple, with_counts(links, pairs).select("row", "a", "b", "n", "best").collect())) == want
+    assert sorted(map(tuple, with_counts(links, pairs).select("row", "link", "n", "best").collect())) == want
     assert len(want) == 900
+
+
+def test_words_give_the_tokens_of_whole_texts():
+    """Random texts with every kind of white space and characters that a tokenizer may join or change."""
+    from tokenizers import Tokenizer
+
+    aligner = WordAligner(tokenizer_file(BYTE_RANKS_FILE), tokenizer_file(PIECE_FILE))
+    whole = Tokenizer.from_str(tokenizer_json(name=BYTE_LEVEL_FILE))
+    rng = random.Random(3)
+    parts = [*"aAbé'stT1 2.,!-  \n\t\r", " ", " ", "\u0301", "▁", "\u3000", "\x85", "\x1c", "“", "ﬁ", "北", "🙂", " the", "'s", "\n\n", "<0x41>", "\u200b"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(14))) for _ in range(20_000)]
+    n_a, n_b, groups, _ = aligner.align(pa.array(texts), whole_groups=True)
+    by_a = whole.encode_batch([" " + t for t in texts], add_special_tokens=False)
+    for text, a, b, found, size_a, size_b in zip(texts, by_a, aligner.b.encode(texts), groups.to_pylist(), n_a.to_pylist(), n_b.to_pylist(), strict=True):
+        kept = text and b"".join(aligner.bytes_b[i] for i in b) == (" " + text).encode()
+        want = (a.ids, b) if kept else ([], [])
+        assert ([i for g in found for i in g["a"]], [i for g in found for i in g["b"]]) == want, repr(text)
+        assert (size_a, size_b) == tuple(map(len, want))
