@@ -49,12 +49,12 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
         start = end
 
 
-def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the hashes of its words in order; a NULL text has none."""
+def word_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each slice of the texts, the hashes of all its words and where each text's words begin, then the end."""
     for part in _slices(pc.fill_null(texts.cast(pa.large_string()), "")):
         offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
         if offsets[-1] == offsets[0]:
-            yield from (np.zeros(0, np.uint64) for _ in range(len(part)))
+            yield np.zeros(0, np.uint64), np.zeros(len(part) + 1, np.int64)
             continue
         data = np.frombuffer(part.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
@@ -75,7 +75,13 @@ def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
             hashes = mix(np.add.reduceat(codes[first[0] :] * powers[at], first - first[0]))
         else:
             hashes = np.zeros(0, np.uint64)
-        yield from np.split(hashes, np.searchsorted(first, offsets[1:-1]))
+        yield hashes, np.searchsorted(first, offsets)
+
+
+def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, the hashes of its words in order; a NULL text has none."""
+    for hashes, starts in word_slices(texts):
+        yield from np.split(hashes, starts[1:-1])
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from heatwatch.llm.components import components
 from heatwatch.llm.line_dedup import remove_widespread_lines
 from heatwatch.llm.ngram_join import join_documents, overlap_links, part_keys
-from heatwatch.llm.passage_dedup import compact_windows, repeated_passages
+from heatwatch.llm.passage_dedup import SIMILAR, WIDTH, alike, compact_windows, repeated_passages
 from tests.llm.rows import ODD, documents, lower, prose, words
 
 
@@ -100,6 +100,48 @@ def test_earlier_partial_quotes_hide_no_passage(spark):
     assert {i for i in range(2, 120, 3)} <= set(got)
 
 
+@pytest.mark.parametrize("quotes", [0, 1])
+def test_nearly_equal_passages_are_found(spark, quotes):
+    """Copies with two of 60 words changed, also behind earlier documents that quote 40 of the words."""
+    texts, copies = [], set()
+    for family in range(100):
+        passage = prose(family, 60, 10**6).split()
+        copy = list(passage)
+        copy[8 + family % 17] = copy[32 + family % 20] = "changed"
+        shared = [passage[i : i + 5] == copy[i : i + 5] for i in range(56)]
+        assert sum(shared) >= 0.8 * len(shared)
+        for n, part in enumerate([passage[family % 21 :][:40]] * quotes + [passage, copy]):
+            texts.append(prose(1000 + 10 * family + n, 60, 10**6) + " ".join(part) + " " + prose(5000 + 10 * family + n, 60, 10**6))
+        copies.add(len(texts) - 1)
+    got = {r.doc_id for r in repeated_passages(documents(spark, texts)).collect()}
+    assert got <= copies
+    assert len(got) >= 0.9 * len(copies)
+
+
+def test_alike_parts_are_long_and_similar():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        mine, other = rng.integers(0, 1 << 31, (2, 150)).astype(np.int32)
+        low, high = np.sort(rng.integers(0, 151, 2))
+        other[low:high] = mine[low:high]
+        other[rng.integers(0, 150, rng.integers(0, 30))] = -1
+        same = np.isin(mine, other)
+        exists = any(same[i:j].mean() >= SIMILAR for i in range(150) for j in range(i + WIDTH, 151))
+        parts = alike(mine, other)
+        assert all(j - i >= WIDTH and same[i:j].mean() >= SIMILAR for i, j in parts)
+        # A part may be a little short once its unequal ends are cut off.
+        assert exists or not parts
+        if same[low:high].all() and high - low >= WIDTH:
+            assert parts == [(low, high)]
+
+
+def test_windows_stay_in_their_texts():
+    values = np.random.default_rng(4).integers(1, 200, 900).astype(np.uint64)
+    starts = np.array([0, 300, 300, 310, 330, 900])
+    apart = [compact_windows(values[a:b], 15) + a for a, b in zip(starts[:-1], starts[1:], strict=True)]
+    assert np.array_equal(compact_windows(values, 15, starts), np.concatenate(apart))
+
+
 def test_lines_on_many_sites_go(spark):
     rows = [(i, f"Menu | Home\nown line {i}\n\n  shared by three {i % 10} \n", f"site{i % 12}") for i in range(36)]
     rows += [(99, None, "site0"), (100, "Menu | Home", None), (100, "Menu | Home", None), (101, "", "site1")]
