@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from heatwatch.llm.common import broadcast_if_small, written
-from heatwatch.llm.shingles import mix, shingles, word_hashes, word_slices
+from heatwatch.llm.shingles import mix, shingles, word_slices
 from heatwatch.sources import read_table
 
 SHINGLE = 5
@@ -95,6 +95,22 @@ def compact_windows(values: np.ndarray, width: int, starts: np.ndarray | None =
     return found[right - left + 1 >= width]
 
 
+def slice_shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each slice of the texts, all its shingles and where each text's begin, then the end; shorter texts have none."""
+    for words, starts in word_slices(texts):
+        sizes = np.maximum(np.diff(starts) - SHINGLE + 1, 0)
+        grams = shingles(words, SHINGLE)
+        # Shingles over two texts go.
+        inside = np.arange(len(words)) < np.repeat(starts[:-1] + sizes, np.diff(starts))
+        yield grams[inside[: len(grams)]], np.concatenate(([0], np.cumsum(sizes)))
+
+
+def text_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The shingles of each text, in order."""
+    for grams, starts in slice_shingles(texts):
+        yield from np.split(grams, starts[1:-1])
+
+
 def text_windows(docs: DataFrame) -> DataFrame:
     """Compact windows of every document: key (of hash function and least value), doc_id, hash_no, low, place, high.
 
@@ -107,15 +123,10 @@ def text_windows(docs: DataFrame) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, done = batch["doc_id"].to_numpy(), 0
-            for words, starts in word_slices(batch["text"]):
-                sizes = np.maximum(np.diff(starts) - SHINGLE + 1, 0)
-                doc_ids, done = ids[done : done + len(sizes)], done + len(sizes)
-                if sizes.max(initial=0) < WIDTH:
+            for grams, starts in slice_shingles(batch["text"]):
+                doc_ids, done = ids[done : done + len(starts) - 1], done + len(starts) - 1
+                if len(grams) < WIDTH:
                     continue
-                # Shingles over two texts go.
-                inside = np.arange(len(words)) < np.repeat(starts[:-1] + sizes, np.diff(starts))
-                grams = shingles(words, SHINGLE)[inside[: len(words) - SHINGLE + 1]]
-                starts = np.concatenate(([0], np.cumsum(sizes)))
                 values = [mix(grams + np.uint64(i + 1)) for i in range(HASHES)]
                 for i in range(HASHES):
                     found = compact_windows(values[i], WIDTH, starts)
@@ -158,7 +169,11 @@ def _longest(same: np.ndarray) -> tuple[int, int]:
 
 def alike(mine: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     """Parts of ``mine`` (shingles, end exclusive) that stand in ``other`` and are long and similar enough."""
-    same = np.isin(mine, other)
+    if not len(other):
+        return []
+    # Faster than isin for so few shingles.
+    other = np.sort(other)
+    same = other.take(np.searchsorted(other, mine), mode="clip") == mine
     parts, todo = [], [(0, len(mine))]
     while todo:
         low, high = todo.pop()
@@ -216,8 +231,7 @@ def _row_shingles(batch: pa.RecordBatch, name: str) -> Iterator[np.ndarray]:
     ids = batch[name].to_numpy()
     new = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else ids
     times = np.diff(np.append(new, len(ids)))
-    for words, n in zip(word_hashes(batch["text"].take(pa.array(new))), times, strict=True):
-        grams = shingles(words, SHINGLE)
+    for grams, n in zip(text_shingles(batch["text"].take(pa.array(new))), times, strict=True):
         for _ in range(n):
             yield grams
 
@@ -275,8 +289,8 @@ def equal_runs(texts: DataFrame, met: DataFrame, found: DataFrame) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch[c].to_pylist() for c in ("doc_id", "lows", "highs")]
-            for doc_id, lows, highs, words in zip(*columns, word_hashes(batch["text"]), strict=True):
-                hashes = run_hashes(shingles(words, SHINGLE))
+            for doc_id, lows, highs, grams in zip(*columns, text_shingles(batch["text"]), strict=True):
+                hashes = run_hashes(grams)
                 wanted = np.zeros(len(hashes), bool)
                 for low, high in zip(lows, highs, strict=True):
                     wanted[low : high - WIDTH + 2] = True
@@ -314,8 +328,8 @@ def similar_spans(texts: DataFrame, met: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each lead, all stretches with their shingles and ``SIDE`` more on both sides; half of a hash is enough to compare."""
         for batch in batches:
-            for doc_id, found, words in zip(batch["doc_id"].to_pylist(), batch["stretches"], word_hashes(batch["text"]), strict=True):
-                grams = shingles(words, SHINGLE).astype(np.int32)
+            for doc_id, found, grams in zip(batch["doc_id"].to_pylist(), batch["stretches"], text_shingles(batch["text"]), strict=True):
+                grams = grams.astype(np.int32)
                 by_lead: dict[int, list[dict]] = {}
                 for stretch in found.as_py():
                     by_lead.setdefault(stretch["lead"], []).append(stretch)
@@ -349,7 +363,9 @@ def similar_spans(texts: DataFrame, met: DataFrame) -> DataFrame:
                 for shift, low, high, around in zip(*places, grams.values, strict=True):
                     around, begin = around.values.to_numpy(), max(0, low - SIDE)
                     # Equal stretches need no search; words put in or left out move the other by a few places.
-                    if np.array_equal(around[low - begin : high + 1 - begin], other[low - shift : high + 1 - shift]):
+                    # Another text with the same doc_id may end before.
+                    here = around[low - begin : high + 1 - begin]
+                    if len(here) == high + 1 - low and np.array_equal(here, other[low - shift : high + 1 - shift]):
                         parts = [(low - begin, high + 1 - begin)]
                     else:
                         parts = alike(around, other[max(0, begin - shift - SHINGLE) : begin - shift + len(around) + SHINGLE])

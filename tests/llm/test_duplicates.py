@@ -118,6 +118,14 @@ def test_nearly_equal_passages_are_found(spark, quotes):
     assert len(got) >= 0.9 * len(copies)
 
 
+def test_passages_of_texts_that_share_an_id(spark):
+    passage = prose(1, 80)
+    texts = [prose(2, 300) + passage, "short", prose(3, 60), None, prose(4, 90) + passage, "short", prose(5, 400)]
+    got = repeated_passages(documents(spark, texts, ids=[1, 1, 1, 1, 2, 2, None])).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in got} == {(2, 1)}
+    assert sum(r.n_words for r in got) <= 90
+
+
 def test_alike_parts_are_long_and_similar():
     rng = np.random.default_rng(3)
     for _ in range(60):
