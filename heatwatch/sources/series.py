@@ -12,55 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatwatch.functions import is_missing
-from heatwatch.functions.timestamps import floor_hour, wall_clock_micros
 
 _KEY = ["record_name", "date_time"]
 
 
-def current_points(points: DataFrame, keep_invalid: bool = False) -> DataFrame:
+def current_points(points: DataFrame, keep_invalid: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (record_name, date_time): the current value and its ``ingested_at``.
 
     Rows without a time are set aside. The table is hash-partitioned once by
-    record and clock hour; both aggregation levels reuse that partitioning, and
-    a later hourly mean finds each record's hour in one task, so few more rows
-    than record-hours cross the network again. The first level collapses rows that share an
-    arrival time (keeping the largest valid value), which makes the arg-max of
-    the second level unique and deterministic while both stay hash aggregates.
+    record and clock hour, so a later hourly mean finds each record's hour in one
+    task and few more rows than record-hours cross the network again. The latest
+    row of a pair is the maximum of (arrival, valid, value). Spark finds it in rows
+    sorted by pair, so a task holds one sort buffer, which can spill, and no hash
+    tables of its pairs. The time leads the sort because it compares fast.
+    ``carry`` names columns that depend on the record alone, such as its site.
     With ``keep_invalid`` false, pairs whose current value is NULL or NaN are dropped.
     """
-    valid = ~is_missing(F.col("value"))
-    ranked = (
+    hour = F.unix_date(F.to_date("date_time")) * 24 + F.hour("date_time")
+    latest = F.max(F.struct("ingested_at", (~is_missing(F.col("value"))).alias("valid"), "value"))
+    current = (
         points.where(F.col("date_time").isNotNull())
-        .select(
-            *_KEY,
-            floor_hour(F.col("date_time")).alias("_hour"),
-            "ingested_at",
-            "value",
-            valid.cast("int").alias("_valid"),
-        )
+        .select(*_KEY, *carry, hour.alias("_hour"), "ingested_at", "value")
         .repartition("record_name", "_hour")
-        .groupBy(*_KEY, "_hour", "ingested_at", "_valid")
-        .agg(
-            F.max(F.when(F.col("_valid") == 1, F.col("value"))).alias("_best"),
-            # Invalid rows sharing an arrival: NaN when any is NaN, else NULL.
-            F.max(F.col("value")).alias("_raw"),
-        )
-        .withColumn("_value", F.when(F.col("_valid") == 1, F.col("_best")).otherwise(F.col("_raw")))
-        # Arrival time in microseconds, doubled, plus the validity flag: one
-        # BIGINT that orders by arrival and then prefers valid values.
-        .withColumn(
-            "_order",
-            wall_clock_micros(F.col("ingested_at")) * 2 + F.col("_valid"),
-        )
-    )
-    current = ranked.groupBy(*_KEY, "_hour").agg(
-        F.max_by("_value", "_order").alias("value"),
-        F.max_by("_valid", "_order").alias("_valid"),
-        F.max("ingested_at").alias("ingested_at"),
+        .groupBy("date_time", "_hour", "record_name", *carry)
+        .agg(latest.alias("_latest"))
     )
     if not keep_invalid:
-        current = current.where(F.col("_valid") == 1)
-    return current.drop("_valid", "_hour")
+        current = current.where("_latest.valid")
+    return current.select(*_KEY, *carry, "_latest.value", "_latest.ingested_at")
 
 
 def current_readings(points: DataFrame, records: DataFrame) -> DataFrame:
