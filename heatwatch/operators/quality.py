@@ -78,33 +78,30 @@ def quarantine_reasons(parsed: DataFrame) -> DataFrame:
 def series_arrival_audit(points: DataFrame) -> DataFrame:
     """Per record: rows, rows without time, late arrivals, corrected times and exact repeats.
 
-    Points are hash-partitioned once on (record_name, date_time); the distinct
-    rows, the distinct values per time and the per-time flags are all grouped
-    by supersets of that key and reuse the partitioning. Only one row per
-    record and time moves to the final per-record aggregate.
+    Points are hash-partitioned and sorted once by record and time. Equal rows and
+    equal values then stand beside each other, so each row is judged by the one
+    before it, and a task holds one sort buffer, which can spill, and no hash
+    tables. A time counts as corrected where its second value begins. The hash
+    leads the sort because it compares fast.
     """
     late = (wall_clock_micros(F.col("ingested_at")) - wall_clock_micros(F.col("date_time"))) > DAY_MICROS
-    keyed = points.repartition("record_name", "date_time")
-    distinct_rows = keyed.groupBy("record_name", "date_time", "value", "ingested_at").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(late).alias("_late")
-    )
-    per_value = distinct_rows.groupBy("record_name", "date_time", "value").agg(
-        F.sum("_n").alias("_n"),
-        F.sum(F.col("_n") - 1).alias("_repeats"),
-        F.sum(F.when(F.col("_late"), F.col("_n")).otherwise(0)).alias("_late_rows"),
-    )
-    per_time = per_value.groupBy("record_name", "date_time").agg(
-        F.sum("_n").alias("_n"),
-        F.sum("_repeats").alias("_repeats"),
-        F.sum("_late_rows").alias("_late_rows"),
-        F.count(F.lit(1)).alias("_values"),
-    )
-    return per_time.groupBy("record_name").agg(
-        F.sum("_n").alias("rows"),
-        F.sum(F.when(F.col("date_time").isNull(), F.col("_n")).otherwise(0)).alias("null_time"),
-        F.sum("_late_rows").alias("late"),
-        F.count_if(F.col("date_time").isNotNull() & (F.col("_values") > 1)).alias("corrected_times"),
-        F.sum("_repeats").alias("exact_repeats"),
+    pair = F.xxhash64("record_name", "date_time")
+    arrivals = Window.partitionBy("_pair", "record_name", "date_time").orderBy("value", "ingested_at")
+    before = F.lag(F.struct("value", "ingested_at")).over(arrivals)
+    judged = (
+        points.repartition("record_name", "date_time")
+        .withColumn("_pair", pair)
+        .withColumns({"_before": before, "_first": F.first(F.struct("value")).over(arrivals.rowsBetween(Window.unboundedPreceding, 0))})
+    )
+    follows = F.col("_before").isNotNull()
+    same_value = F.col("value").eqNullSafe(F.col("_before.value"))
+    second = follows & ~same_value & F.col("_before.value").eqNullSafe(F.col("_first.value"))
+    return judged.groupBy("record_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("date_time").isNull()).alias("null_time"),
+        F.count_if(late).alias("late"),
+        F.count_if(F.col("date_time").isNotNull() & second).alias("corrected_times"),
+        F.count_if(follows & same_value & F.col("ingested_at").eqNullSafe(F.col("_before.ingested_at"))).alias("exact_repeats"),
     )
 
 
