@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.session import run_dir, write_and_read
@@ -46,6 +49,31 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+
+
+@contextmanager
+def filtered_joins(spark: SparkSession, n_keys: int) -> Iterator[None]:
+    """While it lasts, joins by a shuffle first drop most rows whose key is not among the other side's ``n_keys``.
+
+    Spark makes a Bloom filter of the keys where their table has a condition.
+    A key takes eight bits, and about two in a hundred other rows still pass.
+    The session's own settings return afterwards.
+    """
+    items = max(n_keys, 1)
+    settings = {f"{_FILTER}.{name}": str(8 * items) for name in ("numBits", "maxNumBits")}
+    settings |= {f"{_FILTER}.{name}": str(items) for name in ("expectedNumItems", "maxNumItems")}
+    settings |= {f"{_FILTER}.enabled": "true", f"{_FILTER}.applicationSideScanSizeThreshold": "0", f"{_FILTER}.creationSideThreshold": f"{64 * items + 2**20}b"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def constant_rows(df: DataFrame, names: tuple[str, ...], rows: list[tuple]) -> DataFrame:
     """A small table of literal rows, whose size the planner knows."""
     one = df.sparkSession.range(1)

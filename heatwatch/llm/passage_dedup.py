@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from heatwatch.llm.common import broadcast_if_small, written
+from heatwatch.llm.common import broadcast_if_small, filtered_joins, written
 from heatwatch.llm.shingles import mix, shingles, word_slices
 from heatwatch.sources import read_table
 
@@ -425,7 +425,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .drop("last"),
         "shared-minima",
     )
-    met = written(windows.join(broadcast_if_small(shared), "key"), "shared-windows")
+    # Most windows have a minimum of their own; they are dropped before the join moves them.
+    with filtered_joins(docs.sparkSession, shared.count()):
+        met = written(windows.join(broadcast_if_small(shared).where("n_windows > 1"), "key"), "shared-windows")
     found = written(_merged(similar_spans(texts, met)), "similar-passages")
     found = written(_merged(_spans(found).unionByName(equal_runs(texts, met, found))), "early-passages")
     later = similar_spans(texts, later_meetings(met, found))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from heatwatch.llm.components import components
 from heatwatch.llm.line_dedup import remove_widespread_lines
 from heatwatch.llm.ngram_join import join_documents, overlap_links, part_keys
+from heatwatch.llm.common import filtered_joins
 from heatwatch.llm.passage_dedup import SIMILAR, WIDTH, alike, compact_windows, repeated_passages
 from tests.llm.rows import ODD, documents, lower, prose, words
 
@@ -165,3 +166,20 @@ def test_empty_tables(spark):
     docs = documents(spark, [])
     assert join_documents(docs).count() == repeated_passages(docs).count() == 0
     assert remove_widespread_lines(docs.withColumn("site", F.col("source"))).count() == 0
+
+
+def test_shuffled_joins_drop_rows_without_a_partner_first(spark, tmp_path):
+    for name, rows in (("windows", spark.range(10_000)), ("shared", spark.range(0, 10_000, 100).selectExpr("id", "2 AS n"))):
+        rows.write.parquet(str(tmp_path / name))
+    windows, shared = (spark.read.parquet(str(tmp_path / name)) for name in ("windows", "shared"))
+    setting = "spark.sql.optimizer.runtime.bloomFilter.numBits"
+    before = spark.conf.get(setting)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with filtered_joins(spark, 100):
+            met = windows.join(shared.where("n > 1"), "id")
+            assert "might_contain" in met._jdf.queryExecution().optimizedPlan().toString()
+            assert met.count() == 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert spark.conf.get(setting) == before
