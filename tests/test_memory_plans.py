@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from heatwatch.operators.quality import series_arrival_audit
+from heatwatch.plans.sensor_checks import check_readings
 
 POINTS = "record_name STRING, date_time TIMESTAMP_NTZ, value DOUBLE, ingested_at TIMESTAMP_NTZ"
 
@@ -22,3 +23,11 @@ def test_arrivals_are_judged_in_sorted_rows(spark):
     audit = series_arrival_audit(spark.createDataFrame([("r", *row) for row in times], POINTS))
     assert physical_plan(audit).count("HashAggregate(") == 2  # of records alone
     assert [tuple(r) for r in audit.collect()] == [("r", 10, 3, 3, 1, 3)]
+
+
+def test_repeated_times_of_a_file_are_found_in_sorted_rows(spark):
+    # Made-up lines of one file; the last line of a time counts.
+    lines = [("T.Top@S1.EntireRecord.csv", 2, "6/1/2021 0:00", "99"), ("T.Top@S1.EntireRecord.csv", 3, "6/1/2021 0:00", "50")]
+    checked = check_readings(spark.createDataFrame(lines, "file_name STRING, line_no BIGINT, timestamp STRING, value STRING"))
+    assert "HashAggregate(" not in physical_plan(checked)
+    assert [(r.line_no, r.value, r.failed_check) for r in checked.collect()] == [(3, 50.0, "range")]
