@@ -24,7 +24,7 @@ def current_points(points: DataFrame, keep_invalid: bool = False, carry: tuple[s
     task and few more rows than record-hours cross the network again. The latest
     row of a pair is the maximum of (arrival, valid, value). Spark finds it in rows
     sorted by pair, so a task holds one sort buffer, which can spill, and no hash
-    tables of its pairs. The time leads the sort because it compares fast.
+    tables of its pairs. A hash of the pair leads the sort: it compares fast and seldom ties.
     ``carry`` names columns that depend on the record alone, such as its site.
     With ``keep_invalid`` false, pairs whose current value is NULL or NaN are dropped.
     """
@@ -34,7 +34,7 @@ def current_points(points: DataFrame, keep_invalid: bool = False, carry: tuple[s
         points.where(F.col("date_time").isNotNull())
         .select(*_KEY, *carry, hour.alias("_hour"), "ingested_at", "value")
         .repartition("record_name", "_hour")
-        .groupBy("date_time", "_hour", "record_name", *carry)
+        .groupBy(F.xxhash64(*_KEY).alias("_pair"), "date_time", "_hour", "record_name", *carry)
         .agg(latest.alias("_latest"))
     )
     if not keep_invalid:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from heatwatch.operators.quality import series_arrival_audit
 from heatwatch.plans.sensor_checks import check_readings
+from heatwatch.sources import current_points
 
 POINTS = "record_name STRING, date_time TIMESTAMP_NTZ, value DOUBLE, ingested_at TIMESTAMP_NTZ"
 
@@ -25,6 +26,11 @@ def test_arrivals_are_judged_in_sorted_rows(spark):
     assert [tuple(r) for r in audit.collect()] == [("r", 10, 3, 3, 1, 3)]
 
 
+def test_current_points_sort_by_a_hash_first(spark):
+    plan = physical_plan(current_points(spark.createDataFrame([], POINTS)))
+    assert "SortAggregate(" in plan and "Sort [date_time" not in plan
+
+
 def test_repeated_times_of_a_file_are_found_in_sorted_rows(spark):
     # Made-up lines of one file; the last line of a time counts.
     lines = [("T.Top@S1.EntireRecord.csv", 2, "6/1/2021 0:00", "99"), ("T.Top@S1.EntireRecord.csv", 3, "6/1/2021 0:00", "50")]
