@@ -42,9 +42,12 @@ def write_record_reports(readings: DataFrame, records: DataFrame, out_dir: str,
     written = {name: table.withColumnRenamed("site", "record_name").join(named, "record_name") for name, table in tables.items()}
     reported = tables["site_summary"].select(F.col("site").alias("record_name")).join(named, "record_name")
     written["metric_glossary"] = reported.select("record_name", "site", "report_name", _glossary(threshold))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for name, table in written.items():
-        # A record has at most one row an hour, so one task writes its folder.
-        ordered = table.repartition("report_name").sortWithinPartitions("report_name", "record_name")
+        # A record has at most one row an hour, so one task writes its folder. The number of
+        # tasks is fixed: opening a folder's file takes longer than writing a few rows, so
+        # Spark must not merge tasks by their size.
+        ordered = table.repartition(tasks, "report_name").sortWithinPartitions("report_name", "record_name")
         ordered.write.partitionBy("report_name").parquet(f"{out_dir}/{name}/run={run}")
 
     index = f"{out_dir}/index"

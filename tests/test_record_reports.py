@@ -38,6 +38,16 @@ def test_reports_are_replaced_as_a_whole(spark, tmp_path):
         assert {r.record_name for r in read_record_reports(spark, out, table).collect()} == {"T.a b@S", "T.c@S"}
 
 
+def test_many_small_reports_are_written_by_many_tasks(spark, tmp_path):
+    """Made-up records with one reading each: their reports are small, but each has files of its own."""
+    names = [(f"T.{i}@S", "S") for i in range(24)]
+    readings = spark.createDataFrame([(n, dt.datetime(2021, 7, 1), 26.0) for n, _ in names], "record_name STRING, date_time TIMESTAMP_NTZ, value DOUBLE")
+    write_record_reports(readings, spark.createDataFrame(names, "record_name STRING, site STRING"), str(tmp_path / "reports"))
+    for table in TABLES:
+        files = list((tmp_path / "reports" / table).rglob("part-*.parquet"))
+        assert len(files) == 24 and len({f.name.split("-")[1] for f in files}) > 2
+
+
 def test_headers_are_learned_from_first_lines_alone(spark, tmp_path):
     line = "5/1/2021 0:00,20.5," + "x" * 100 + "\n"
     for i in range(3):
