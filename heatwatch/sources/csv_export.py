@@ -36,15 +36,25 @@ def column_names(header: str) -> list[str]:
     return names
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a text file, read without the rest of the file; empty if there is none."""
-    jvm = spark.sparkContext._jvm
-    file = jvm.org.apache.hadoop.fs.Path(path)
-    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
-    try:
-        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
-    finally:
-        stream.close()
+def first_lines(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The first line of each text file, read without the rest of the file; empty if there is none.
+
+    Classes are looked up once: each look-up is several calls to the JVM, which
+    took as long as the reading.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    Path, Reader, Lines = jvm.org.apache.hadoop.fs.Path, jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
+
+    def read(path: str) -> str:
+        file = Path(path)
+        stream = file.getFileSystem(conf).open(file)
+        try:
+            return Lines(Reader(stream, "UTF-8")).readLine() or ""
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return list(pool.map(read, paths))
 
 
 def export_layouts(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
@@ -55,11 +65,9 @@ def export_layouts(spark: SparkSession, path: str | list[str]) -> dict[str, list
     file listing does.
     """
     files = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_path").alias("file")).orderBy("file").collect()
-    with ThreadPoolExecutor(_OPEN_FILES) as pool:
-        headers = pool.map(lambda f: first_line(spark, f.path), files)
-        layouts: dict[str, list[str]] = {}
-        for row, header in zip(files, headers, strict=True):
-            layouts.setdefault(header, []).append(row.file)
+    layouts: dict[str, list[str]] = {}
+    for row, header in zip(files, first_lines(spark, [f.path for f in files]), strict=True):
+        layouts.setdefault(header, []).append(row.file)
     return layouts
 
 

@@ -60,6 +60,24 @@ def test_headers_are_learned_from_first_lines_alone(spark, tmp_path):
     assert read() - before < 200_000
 
 
+def test_classes_are_looked_up_once_for_all_headers(spark, tmp_path):
+    for i in range(20):
+        (tmp_path / f"{i}.csv").write_text("timestamp,value\n5/1/2021 0:00,20\n" if i else "value,timestamp\n")
+    looked_up = []
+
+    class Session:
+        read = spark.read
+
+        @property
+        def sparkContext(self):
+            looked_up.append(1)
+            return spark.sparkContext
+
+    layouts = export_layouts(Session(), str(tmp_path))
+    assert {h: len(f) for h, f in layouts.items()} == {"value,timestamp": 1, "timestamp,value": 19}
+    assert len(looked_up) < 5
+
+
 def test_columns_are_bound_by_name_and_sites_come_from_the_caller(spark, tmp_path):
     (tmp_path / "a.csv").write_text('depth,value,timestamp\n1,20.5,5/1/2021 0:00\n,21,5/1/2021 1:00\n')
     (tmp_path / "b.csv").write_text('timestamp,value,comment,note\n5/2/2021 0:00,22,"a, b"\n5/2/2021 1:00,x\n')
